@@ -275,3 +275,233 @@ def category_risk(reviews: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) ->
         F.when(F.col("score") >= 30, "CRITICAL").when(F.col("score") >= 15, "HIGH")
         .when(F.col("score") >= 5, "MEDIUM").otherwise("LOW"),
     )
+
+
+INCOMING_COLUMNS = [
+    "submission_id", "reject_reason", "risk_level", "severity", "priority", "tier", "risk_score",
+    "recent", "repeat_low_rater", "sla_hours",
+]
+
+
+def reject_reason(policy: Policy = DEFAULT_POLICY) -> Column:
+    """The first failed check of a submission, or null when it is accepted."""
+    rating = F.col("rating")
+    date_ok = F.coalesce(
+        F.col("review_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        & F.try_to_date(F.col("review_date"), "yyyy-MM-dd").isNotNull(),
+        F.lit(False),
+    )
+    return (
+        F.when(is_blank("review_text"), "text")
+        .when(is_blank("reviewer_name"), "name")
+        .when(rating.isNull() | (rating < 1) | (rating > 5), "rating")
+        .when(~L.is_known_label("label", policy), "label")
+        .when(~date_ok, "date")
+    )
+
+
+def score_incoming(incoming: DataFrame, history_reviews: DataFrame, as_of,
+                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Validate and score submissions against stored history; rejected rows keep their reason.
+
+    History is the stored review table only (the submission itself is not counted), one row
+    per review_id.  Scoring uses the same expressions as the batch queue.
+    """
+    hist = reviewer_history(history_reviews, policy).select(
+        "reviewer_name", F.col("repeat_low_rater").alias("_hist_repeat"))
+    subs = incoming.distinct().withColumn("reject_reason", reject_reason(policy))
+    return score_submissions(subs, hist, as_of, policy)
+
+
+def score_submissions(subs: DataFrame, hist: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Score submissions that already carry ``reject_reason`` against a reviewer history table."""
+    df = subs.join(hist, "reviewer_name", "left")
+    ok = F.col("reject_reason").isNull()
+    date = F.try_to_date(F.col("review_date"), "yyyy-MM-dd")
+    sev = L.severity("label", "rating", policy)
+    recent = is_recent(date, as_of, policy.recent_days)
+    repeat = F.coalesce(F.col("_hist_repeat"), F.lit(False))
+    score = round_even(score_expr(L.weight("label", policy), F.col("rating"), recent, repeat, policy), 2)
+
+    def accepted(c: Column) -> Column:
+        return F.when(ok, c)
+
+    return df.select(
+        "submission_id", "reject_reason",
+        accepted(L.risk_level("label", policy)).alias("risk_level"),
+        accepted(sev).alias("severity"),
+        accepted(L.priority(sev, policy)).alias("priority"),
+        accepted(L.tier(sev, policy)).alias("tier"),
+        accepted(score).alias("risk_score"),
+        accepted(recent).alias("recent"),
+        accepted(repeat).alias("repeat_low_rater"),
+        accepted(L.sla_hours(sev, policy)).alias("sla_hours"),
+    )
+
+
+RISK_LEVELS = ("High Risk", "Needs Review", "Safe")
+
+
+def policy_backtest(reviews: DataFrame, grid: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Reviews per risk level under each candidate policy, against the current policy.
+
+    Reviews are first reduced to counts per (label, rating), a table bounded by the number of
+    labels and ratings, and only that is crossed with the small policy grid.
+    """
+    lab, rating = F.col("label"), F.col("rating")
+    cells = reviews.groupBy("label", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    others = [x for x in policy.complaint_labels if x != "Treatment"]
+    level = (
+        F.when((lab == "Treatment") & F.coalesce(rating <= F.col("treatment_threshold"), F.lit(False)), "High Risk")
+        .when((lab == "Treatment") | lab.isin(*others), "Needs Review")
+        .when((lab == "Neutral") & F.col("route_neutral"), "Needs Review")
+        .otherwise("Safe")
+    )
+    proposed = (
+        cells.crossJoin(F.broadcast(grid.select("policy_id", "treatment_threshold", "route_neutral")))
+        .groupBy("policy_id", level.alias("level")).agg(F.sum("_n").alias("reviews"))
+    )
+    current = cells.groupBy(F.coalesce(L.risk_level("label", policy), F.lit("Safe")).alias("level")) \
+        .agg(F.sum("_n").alias("current"))
+    levels = grid.select("policy_id").crossJoin(
+        F.broadcast(reviews.sparkSession.createDataFrame([(x,) for x in RISK_LEVELS], "level string")))
+    out = levels.join(proposed, ["policy_id", "level"], "left").join(F.broadcast(current), "level", "left")
+    return out.select(
+        "policy_id", "level",
+        F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
+        F.coalesce("current", F.lit(0)).cast("bigint").alias("current"),
+    ).withColumn("change", (F.col("reviews") - F.col("current")).cast("bigint"))
+
+
+def review_slice(classified: DataFrame, year: int | None = None, max_rating: int | None = None,
+                 label: str | None = None, risk: str | None = None,
+                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One KPI row for a filtered slice of reviews; zeros and a null mean when it is empty."""
+    df = classified
+    if year is not None:
+        df = df.filter(F.year("review_date") == year)
+    if max_rating is not None:
+        df = df.filter(F.col("rating") <= max_rating)
+    if label is not None:
+        df = df.filter(F.col("label") == label)
+    if risk is not None:
+        df = df.filter(F.col("risk_level") == risk)
+    agg = df.agg(
+        F.count(F.lit(1)).alias("total"),
+        count_if(F.col("label") == "Positive").alias("positive"),
+        count_if(L.is_complaint("label", policy)).alias("complaints"),
+        round_even(F.avg("rating"), 2).alias("mean_rating"),
+        count_if(F.col("risk_level") == "High Risk").alias("high_risk"),
+        count_if(F.col("risk_level") == "Needs Review").alias("needs_review"),
+        count_if(F.col("risk_level") == "Safe").alias("safe"),
+    )
+
+    def share(c: str) -> Column:
+        return F.coalesce(round_even(pct(c, "total"), 0), F.lit(0.0)).alias(f"{c}_pct")
+
+    return agg.select(
+        "total", "positive", share("positive"), "complaints", share("complaints"), "mean_rating",
+        "high_risk", share("high_risk"), "needs_review", share("needs_review"), "safe", share("safe"),
+    )
+
+
+def complaint_rating_tiers(reviews: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per complaint label: reviews, mean rating [2, half even] and a risk band on that mean."""
+    per = reviews.filter(L.is_complaint("label", policy)).groupBy("label").agg(
+        F.count(F.lit(1)).alias("reviews"), round_even(F.avg("rating"), 2).alias("mean_rating"))
+    m = F.col("mean_rating")
+    return per.withColumn("band", F.when(m < 2, "HIGH RISK").when(m < 3, "MODERATE").otherwise("STABLE"))
+
+
+def appeal_status(queue: DataFrame, appeals: DataFrame) -> DataFrame:
+    """Eligibility, appeal status and outcome of every queued review.
+
+    Appeals count once per appeal_id; a review's outcome is that of its latest appeal (by date,
+    then appeal_id).  Appeals on ineligible reviews are ignored.
+    """
+    latest = appeals.distinct().groupBy("review_id").agg(
+        F.max_by("outcome", F.struct("appeal_date", "appeal_id")).alias("_outcome"))
+    df = queue.join(latest, "review_id", "left")
+    eligible = F.col("severity").isin("Critical", "High")
+    status = (F.when(~eligible, "Not Eligible")
+              .when(F.col("_outcome").isNotNull(), "Appealed").otherwise("Not Appealed"))
+    return df.select(
+        "case_id", "review_id", "reviewer_name", "review_date", "severity", "priority", "risk_score",
+        status.alias("status"),
+        F.when(status == "Appealed", F.col("_outcome")).otherwise(F.lit("N/A")).alias("outcome"),
+    )
+
+
+def appeal_summary(status: DataFrame) -> DataFrame:
+    """One row: eligible, appealed, upheld, overturned and the observed rates [1, half even]."""
+    s, o = F.col("status"), F.col("outcome")
+    agg = status.agg(
+        count_if(s != "Not Eligible").alias("eligible"),
+        count_if(s == "Appealed").alias("appealed"),
+        count_if((s == "Appealed") & (o == "Upheld")).alias("upheld"),
+        count_if((s == "Appealed") & (o == "Overturned")).alias("overturned"),
+    )
+    return agg.select(
+        "eligible", "appealed", "upheld", "overturned",
+        round_even(pct("appealed", "eligible"), 1).alias("appeal_rate"),
+        round_even(pct("overturned", "appealed"), 1).alias("overturn_rate"),
+    )
+
+
+def arrival_rate(reviews: DataFrame) -> DataFrame:
+    """One row: first and last date, weeks covered, review count and reviews per week."""
+    agg = reviews.filter(F.col("review_date").isNotNull()).agg(
+        F.min("review_date").alias("first_date"), F.max("review_date").alias("last_date"),
+        F.count(F.lit(1)).alias("reviews"))
+    weeks = F.datediff("last_date", "first_date").cast("double") / F.lit(7.0)
+    return agg.select(
+        "first_date", "last_date", round_even(weeks, 1).alias("weeks"), "reviews",
+        round_even(div("reviews", F.when(weeks != 0, weeks)), 2).alias("per_week"),
+    )
+
+
+def _severity_counts(queue: DataFrame, policy: Policy) -> list[Column]:
+    return [count_if(F.col("severity") == s).alias(s.lower()) for s in policy.severities]
+
+
+def ops_capacity(queue: DataFrame, reviews: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Workload of the queue in analyst hours, utilisation, analysts needed and the SLA peak."""
+    counts = queue.agg(*_severity_counts(queue, policy))
+    span = reviews.filter(F.col("review_date").isNotNull()).agg(
+        (F.datediff(F.max("review_date"), F.min("review_date")).cast("double") / F.lit(7.0)).alias("_weeks"))
+    df = counts.crossJoin(span)
+    mins = policy.handling_minutes
+    total = sum((F.col(s.lower()) * F.lit(mins[s]) for s in policy.severities), F.lit(0)).cast("double") / F.lit(60.0)
+    weekly = div(total, F.when(F.col("_weeks") != 0, F.col("_weeks")))
+    util = F.lit(100.0) * weekly / F.lit(policy.analyst_week_hours)
+    p1 = F.col("critical").cast("double") * F.lit(mins["Critical"]) / F.lit(60.0)
+    p2 = F.col("high").cast("double") * F.lit(mins["High"]) / F.lit(60.0)
+    p1a = F.ceil(p1 / F.lit(float(policy.sla_hours["Critical"]))).cast("int")
+    p2a = F.ceil(p2 / F.lit(float(policy.sla_hours["High"]))).cast("int")
+    return df.select(
+        "critical", "high", "medium", "low", "safe",
+        round_even(total, 1).alias("total_hours"),
+        round_even(weekly, 2).alias("weekly_hours"),
+        round_even(util, 1).alias("utilisation_pct"),
+        F.greatest(F.lit(1), F.ceil(util / F.lit(100.0)).cast("int")).alias("analysts"),
+        round_even(p1, 2).alias("p1_hours"), p1a.alias("p1_analysts"),
+        round_even(p2, 2).alias("p2_hours"), p2a.alias("p2_analysts"),
+        F.greatest(p1a, p2a).alias("peak_analysts"),
+    )
+
+
+def backlog_clearance(queue: DataFrame, staffing: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Hours to clear the Critical, High and Medium backlog under each staffing scenario."""
+    counts = queue.agg(*_severity_counts(queue, policy))
+    df = staffing.crossJoin(F.broadcast(counts))
+    rate = F.lit(60.0) / F.col("minutes_per_case") * F.col("analysts")
+    ch = round_even(F.col("critical") / rate, 1)
+    hh = round_even((F.col("critical") + F.col("high")) / rate, 1)
+    mh = round_even((F.col("critical") + F.col("high") + F.col("medium")) / rate, 1)
+    out = df.select("scenario_id", round_even(rate, 1).alias("cases_per_hour"), ch.alias("critical_hours"),
+                    hh.alias("high_hours"), mh.alias("medium_hours"))
+    return out.withColumn(
+        "status",
+        F.when(F.col("critical_hours") > policy.sla_hours["Critical"], "SLA BREACH")
+        .when(F.col("high_hours") > policy.sla_hours["High"], "P2 AT RISK").otherwise("SLA HEALTHY"),
+    )

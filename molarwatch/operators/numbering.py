@@ -49,25 +49,25 @@ def positions(
     )
     work_dir(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias("_np_n"))
+    gcols = [f"_np_g{i}" for i in range(len(groups))]
+    counts = tagged.groupBy(_PID, *[F.col(g).alias(a) for g, a in zip(groups, gcols)]).agg(
+        F.count(F.lit(1)).alias("_np_n"))
     # Rows of a group that sit in earlier partitions, and rows of earlier groups in the same
     # partition (a partition is sorted by group first, so its groups are contiguous).
-    in_group = Window.partitionBy(*[F.col(g) for g in groups]).orderBy(F.col(_PID)) if groups \
+    in_group = Window.partitionBy(*[F.col(a) for a in gcols]).orderBy(F.col(_PID)) if groups \
         else Window.orderBy(F.col(_PID))
-    in_part = Window.partitionBy(F.col(_PID)).orderBy(*[F.col(g).asc_nulls_first() for g in groups]) \
-        if groups else None
     before = in_group.rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_np_off", F.coalesce(F.sum("_np_n").over(before), F.lit(0)))
-    if in_part is not None:
+    if groups:
+        in_part = Window.partitionBy(F.col(_PID)).orderBy(*[F.col(a).asc_nulls_first() for a in gcols])
         offsets = offsets.withColumn(
             "_np_first",
             F.coalesce(F.sum("_np_n").over(in_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         )
     else:
         offsets = offsets.withColumn("_np_first", F.lit(0).cast("long"))
-    offsets = offsets.drop("_np_n")
-    cond = [tagged[_PID] == offsets[_PID]] + [tagged[g].eqNullSafe(offsets[g]) for g in groups]
+    offsets = offsets.drop("_np_n").withColumnRenamed(_PID, "_np_opid")
+    cond = [F.col(_PID) == F.col("_np_opid")] + [F.col(g).eqNullSafe(F.col(a)) for g, a in zip(groups, gcols)]
     joined = tagged.join(F.broadcast(offsets), cond, "inner")
     pos = (F.col("_np_off") + F.col(_IDX) - F.col("_np_first") + F.lit(1)).cast("bigint")
-    out_cols = [tagged[c] for c in df.columns]
-    return joined.select(*out_cols, pos.alias(name))
+    return joined.select(*df.columns, pos.alias(name))
