@@ -18,7 +18,8 @@ from typing import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, RegexTokenizer,
+                                StopWordsRemover)
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,16 +72,17 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def terms(text: Column, stop_words: Sequence[str]) -> Column:
-    """Lower-cased word tokens of two or more word characters, stop words removed, followed by
-    the 2-grams of the remaining tokens."""
-    toks = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    kept = F.filter(toks, lambda t: ~F.array_contains(stop, t))
-    bigrams = F.transform(F.sequence(F.lit(0), F.size(kept) - 2),
-                          lambda i: F.concat(F.element_at(kept, i + 1), F.lit(" "), F.element_at(kept, i + 2)))
-    bigrams = F.when(F.size(kept) >= 2, bigrams).otherwise(F.array().cast("array<string>"))
-    return F.concat(kept, bigrams)
+def with_terms(df: DataFrame, stop_words: Sequence[str], text: str = "review_text", output: str = "_t") -> DataFrame:
+    """Add ``output``: lower-cased word tokens of two or more word characters with stop words
+    removed, followed by the 2-grams of the remaining tokens.
+
+    The work runs in Spark ML's JVM transformers, linear in the text length."""
+    tmp = df.withColumn("_txt", F.coalesce(F.col(text), F.lit("")))
+    tok = RegexTokenizer(inputCol="_txt", outputCol="_tok", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True)
+    stop = StopWordsRemover(inputCol="_tok", outputCol="_kept", stopWords=list(stop_words), caseSensitive=True)
+    grams = NGram(n=2, inputCol="_kept", outputCol="_bi")
+    out = grams.transform(stop.transform(tok.transform(tmp)))
+    return out.withColumn(output, F.concat(F.col("_kept"), F.col("_bi"))).drop("_txt", "_tok", "_kept", "_bi")
 
 
 @dataclass
@@ -99,7 +101,7 @@ def fit_tfidf(train: DataFrame, max_terms: int = 5000, stop_words: Sequence[str]
     """Fit the vocabulary (the ``max_terms`` most frequent terms, ties by term) and the idf
     ln((1 + n) / (1 + df)) + 1 on training rows.  Only the bounded vocabulary reaches the driver."""
     stop = list(english_stop_words() if stop_words is None else stop_words)
-    docs = train.select("review_id", terms(F.col("review_text"), stop).alias("_t"))
+    docs = with_terms(train.select("review_id", "review_text"), stop).select("review_id", "_t")
     n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
     exploded = docs.select("review_id", F.explode("_t").alias("term"))
     stats = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("_tf"), F.countDistinct("review_id").alias("_df"))
@@ -112,11 +114,11 @@ def fit_tfidf(train: DataFrame, max_terms: int = 5000, stop_words: Sequence[str]
 
 def tfidf_vectors(df: DataFrame, model: TfidfModel, output: str = "features") -> DataFrame:
     """Add a unit-length tf-idf vector column over the model's vocabulary."""
-    with_terms = df.withColumn("_terms", terms(F.col("review_text"), model.stop_words))
+    termed = with_terms(df, model.stop_words, output="_terms")
     cv = CountVectorizerModel.from_vocabulary(model.vocabulary, inputCol="_terms", outputCol="_tf")
     scaled = ElementwiseProduct(scalingVec=DenseVector(model.idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol=output)
-    return norm.transform(scaled.transform(cv.transform(with_terms))).drop("_terms", "_tf", "_tfidf")
+    return norm.transform(scaled.transform(cv.transform(termed))).drop("_terms", "_tf", "_tfidf")
 
 
 def tfidf_features(train: DataFrame, df: DataFrame, model: TfidfModel | None = None) -> DataFrame:
@@ -124,7 +126,7 @@ def tfidf_features(train: DataFrame, df: DataFrame, model: TfidfModel | None = N
     model = model or fit_tfidf(train)
     spark = df.sparkSession
     vocab = F.broadcast(model.vocabulary_frame(spark))
-    docs = df.select("review_id", terms(F.col("review_text"), model.stop_words).alias("_t"))
+    docs = with_terms(df.select("review_id", "review_text"), model.stop_words).select("review_id", "_t")
     tf = docs.select("review_id", F.explode("_t").alias("term")).groupBy("review_id", "term").agg(
         F.count(F.lit(1)).alias("_tf"))
     w = tf.join(vocab, "term").withColumn("_w", F.col("_tf") * F.col("idf"))
