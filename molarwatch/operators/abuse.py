@@ -236,11 +236,27 @@ def exact_duplicates(reviews: DataFrame) -> DataFrame:
         "review_id", "reviewer_name", "normalised", "group_size", F.lit(1.0).alias("similarity"))
 
 
-def char_counts(text: Column) -> Column:
-    """Map of each character of ``text`` to its number of occurrences."""
-    chars = F.split(text, "")
-    distinct = F.array_distinct(chars)
-    return F.map_from_arrays(distinct, F.transform(distinct, lambda c: F.size(F.filter(chars, lambda x: x == c))))
+def gram_tokens(texts: DataFrame, key: str, text: str, q: int, name: str) -> DataFrame:
+    """Per text, its character q-grams (q = 1 or 2) as a multiset: each occurrence becomes a
+    distinct token, the 64-bit hash of (gram, k) for its k-th occurrence, so the multiset overlap
+    of two texts is the size of the intersection of their token arrays, a linear hash operation on
+    longs.  A hash collision between the two texts can only enlarge the intersection, which keeps
+    the overlap an upper bound.
+
+    Characters come from one split of the text (linear); bigrams pair each character with the
+    next, never by indexed substring, which would rescan UTF-8 text from its start."""
+    chars = F.split(F.col(text), "")
+    if q == 1:
+        grams = chars
+    else:
+        n = F.size(chars) - 1
+        grams = F.when(n > 0, F.zip_with(F.slice(chars, 1, F.greatest(n, F.lit(1))),
+                                         F.slice(chars, 2, F.greatest(n, F.lit(1))),
+                                         lambda x, y: F.concat(x, y))).otherwise(F.array().cast("array<string>"))
+    exploded = texts.select(key, F.posexplode(grams).alias("_pos", "_g"))
+    k = F.row_number().over(Window.partitionBy(key, "_g").orderBy("_pos"))
+    toks = exploded.select(key, F.xxhash64(F.col("_g"), k).alias("_tok"))
+    return toks.groupBy(key).agg(F.collect_list("_tok").alias(name))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -254,45 +270,74 @@ PAIR_COLUMNS = ["id_a", "id_b", "reviewer_a", "reviewer_b", "rating_a", "rating_
 
 
 def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.85, width: int = 40,
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None, block_rows: int = 256) -> DataFrame:
     """Pairs of distinct, similar texts that share a fingerprint, scored by sequence similarity.
 
     Each distinct normalised text is scored once, represented by its lowest review_id (copies
     are exact duplicates and are reported there, with ``copies_a`` / ``copies_b`` counting them).
-    Candidates are blocked on (fingerprint, length band): similarity can reach ``threshold`` only
-    if 2 min(len) / (len_a + len_b) >= threshold, i.e. the shorter text is at least
-    r = t / (2 - t) of the longer; geometric length bands of ratio r mean a qualifying pair lies
-    in the same or the adjacent band.  The exact bound is then applied, and only surviving pairs
-    go to the Arrow-batched similarity UDF, repartitioned to spread the work.
+
+    Candidates are generated on compact rows (id, fingerprint, length, character counts), never
+    on the texts:
+
+    * blocking on (fingerprint, length band): similarity can reach ``threshold`` only if
+      2 min(len) / (len_a + len_b) >= threshold, i.e. the shorter text is at least
+      r = t / (2 - t) of the longer, so with geometric bands of ratio r a qualifying pair lies in
+      the same or the adjacent band;
+    * a fingerprint block with more than ``block_rows`` texts is salted: its left side is split
+      into ceil(size / block_rows) slices, each joined to the whole block, so one hot block is
+      spread over many tasks instead of one;
+    * the exact length bound, difflib's quick_ratio bound (shared characters as multisets)
+      and a bound from shared bigrams, all upper bounds of the ratio, are evaluated in the JVM on
+      occurrence-indexed gram tokens.
+
+    Only surviving pairs get their texts joined back and go to the Arrow-batched similarity UDF.
     """
     norm = normalise_text("review_text")
     rows = reviews.select("review_id", "reviewer_name", "rating", "label", "review_text", norm.alias("_norm")) \
         .filter(F.col("_norm") != "")
-    texts = rows.groupBy("_norm").agg(
-        F.min("review_id").alias("_rep"), F.count(F.lit(1)).alias("_copies")
-    ).withColumn("_fp", F.substring("_norm", 1, width)).withColumn("_len", F.length("_norm"))
+    texts = rows.groupBy("_norm").agg(F.min("review_id").alias("_rep"), F.count(F.lit(1)).alias("_copies"))
     ratio = threshold / (2.0 - threshold)
-    band = F.floor(F.log(F.col("_len").cast("double")) / F.lit(-math.log(ratio))).cast("int")
-    texts = texts.withColumn("_band", band).withColumn("_chars", char_counts(F.col("_norm")))
-    a = texts.select(*[F.col(c).alias(c + "_a") for c in ("_norm", "_rep", "_copies", "_fp", "_len", "_band", "_chars")])
-    # Each text is offered to its own band and both neighbours, so every pair whose bands differ
-    # by at most one meets on an equi-join key.
-    b = texts.select(*[F.col(c).alias(c + "_b") for c in ("_norm", "_rep", "_copies", "_fp", "_len", "_chars")],
-                     F.explode(F.array(F.col("_band") - 1, F.col("_band"), F.col("_band") + 1)).alias("_jb"))
+    length = F.length("_norm")
+    compact = texts.select(
+        "_rep", "_copies", F.substring("_norm", 1, width).alias("_fp"), length.alias("_len"),
+        F.floor(F.log(length.cast("double")) / F.lit(-math.log(ratio))).cast("int").alias("_band"))
+    empty = F.array().cast("array<bigint>")
+    compact = compact.join(gram_tokens(texts, "_rep", "_norm", 1, "_chars"), "_rep", "left") \
+        .join(gram_tokens(texts, "_rep", "_norm", 2, "_bigrams"), "_rep", "left") \
+        .withColumn("_bigrams", F.coalesce("_bigrams", empty))
+    sizes = compact.groupBy("_fp").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(float(block_rows))).cast("int").alias("_slices"))
+    compact = compact.join(sizes, "_fp")
+    cols = ("_rep", "_copies", "_fp", "_len", "_chars", "_bigrams")
+    a = compact.select(*[F.col(c).alias(c + "_a") for c in cols], F.col("_band").alias("_band_a"),
+                       F.pmod(F.xxhash64("_rep"), F.col("_slices")).cast("int").alias("_slice_a"))
+    # Each text is offered to its own band and both neighbours, and to every slice of its block,
+    # so every pair whose bands differ by at most one meets on an equi-join key exactly once.
+    b = compact.select(*[F.col(c).alias(c + "_b") for c in cols],
+                       F.explode(F.array(F.col("_band") - 1, F.col("_band"), F.col("_band") + 1)).alias("_jb"),
+                       F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice_b"))
     cands = a.join(b, (F.col("_fp_a") == F.col("_fp_b")) & (F.col("_band_a") == F.col("_jb"))
-                   & (F.col("_rep_a") < F.col("_rep_b")))
-    lmin = F.least("_len_a", "_len_b").cast("double")
-    cands = cands.filter(F.lit(2.0) * lmin / (F.col("_len_a") + F.col("_len_b")) >= F.lit(threshold))
-    # difflib's quick_ratio, 2 x (shared characters, as multisets) / total length, bounds the
-    # ratio from above; it is evaluated here in the JVM so only pairs that can reach the
-    # threshold are sent to Python.
-    shared = F.aggregate(
-        F.map_keys("_chars_a"), F.lit(0),
-        lambda acc, k: acc + F.least(F.element_at("_chars_a", k), F.coalesce(F.try_element_at("_chars_b", k), F.lit(0))))
-    cands = cands.filter(F.lit(2.0) * shared / (F.col("_len_a") + F.col("_len_b")) >= F.lit(threshold))
-    n = partitions or int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = cands.repartition(n, "_rep_a", "_rep_b").withColumn("_sim", sequence_ratio("_norm_a", "_norm_b")) \
-        .filter(F.col("_sim") >= F.lit(threshold))
+                   & (F.col("_slice_a") == F.col("_slice_b")) & (F.col("_rep_a") < F.col("_rep_b")))
+    total = (F.col("_len_a") + F.col("_len_b")).cast("double")
+    cands = cands.filter(F.lit(2.0) * F.least("_len_a", "_len_b") / total >= F.lit(threshold))
+    # Matched characters M are at most the shared characters (as multisets).  A matching block
+    # of size s holds s - 1 shared bigrams, and consecutive blocks are separated by at least one
+    # unmatched character, so the k blocks satisfy k <= 1 + len_a + len_b - 2M and
+    # M <= (shared bigrams + 1 + len_a + len_b) / 3.  Both bounds are exact upper bounds of the
+    # ratio 2M / (len_a + len_b).
+    chars = F.size(F.array_intersect("_chars_a", "_chars_b"))
+    bigrams = F.size(F.array_intersect("_bigrams_a", "_bigrams_b"))
+    cands = cands.filter(F.lit(2.0) * chars / total >= F.lit(threshold)) \
+        .filter(F.lit(2.0) * (bigrams + F.lit(1) + total) / (F.lit(3.0) * total) >= F.lit(threshold)) \
+        .select("_rep_a", "_rep_b", "_copies_a", "_copies_b")
+    by_rep = texts.select("_rep", "_norm")
+    with_text = cands.join(by_rep.select(F.col("_rep").alias("_rep_a"), F.col("_norm").alias("_norm_a")), "_rep_a") \
+        .join(by_rep.select(F.col("_rep").alias("_rep_b"), F.col("_norm").alias("_norm_b")), "_rep_b")
+    # Pair costs are very uneven (long repeated texts cost seconds), so the scoring stage gets
+    # several small tasks per core and the scheduler balances them.
+    n = partitions or 4 * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = with_text.repartition(n, "_rep_a", "_rep_b").withColumn("_sim", sequence_ratio("_norm_a", "_norm_b")) \
+        .filter(F.col("_sim") >= F.lit(threshold)).drop("_norm_a", "_norm_b")
     info = rows.select("review_id", "reviewer_name", "rating", "label", "review_text")
     ia = info.select(*[F.col(c).alias(f"{c}_ia") for c in info.columns])
     ib = info.select(*[F.col(c).alias(f"{c}_ib") for c in info.columns])
