@@ -30,11 +30,16 @@ def _rows(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+def folder(request, data_root):
+    return f"{data_root.rstrip('/')}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(small_dir):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        path = Path(small_dir) / f"{t}.parquet"
+        path = Path(folder) / f"{t}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     yield con
@@ -42,11 +47,11 @@ def duck(small_dir):
 
 
 @pytest.mark.parametrize("name", sorted(oracle.all_sql()))
-def test_report_equals_reference_sql(spark, duck, small_dir, name):
+def test_report_equals_reference_sql(spark, duck, folder, name):
     expected = duck.execute(oracle.all_sql()[name])
     cols = [d[0] for d in expected.description]
     want = _rows(expected.fetchall())
-    got_df = getattr(reports, name)(spark, small_dir)
+    got_df = getattr(reports, name)(spark, folder)
     assert got_df.columns == cols
     got = _rows(got_df.collect())
     assert sum(want.values()) > 0
