@@ -166,7 +166,7 @@ class ReviewClassifier:
 
 
 def fit_review_classifier(train: DataFrame, max_terms: int = 5000, c: float = 1.0, max_iter: int = 2000,
-                          tol: float = 1e-6, balanced: bool = True, policy: Policy = DEFAULT_POLICY) -> ReviewClassifier:
+                          tol: float = 1e-4, balanced: bool = True, policy: Policy = DEFAULT_POLICY) -> ReviewClassifier:
     """Fit the tf-idf vocabulary and a multinomial L2 logistic regression on training rows only.
 
     Class weights are n / (k x class count).  The penalty strength 1/C on the summed loss is
