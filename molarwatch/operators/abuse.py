@@ -259,10 +259,38 @@ def gram_tokens(texts: DataFrame, key: str, text: str, q: int, name: str) -> Dat
     return toks.groupBy(key).agg(F.collect_list("_tok").alias(name))
 
 
+def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence of two strings, by the bit-parallel method:
+    one big-integer step per character of ``a`` over a bit mask of ``b``'s positions."""
+    if not a or not b:
+        return 0
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(b):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    full = (1 << len(b)) - 1
+    v = full
+    for ch in a:
+        u = v & masks.get(ch, 0)
+        v = ((v + u) | (v - u)) & full
+    return len(b) - bin(v).count("1")
+
+
+def ratio_reaching(a: str, b: str, threshold: float) -> float | None:
+    """difflib's Ratcliff/Obershelp ratio of ``a`` and ``b`` when it reaches ``threshold``, else
+    None.  The characters difflib matches form a common subsequence, so 2 LCS / (len_a + len_b)
+    bounds the ratio from above; pairs below the bound skip the far slower matcher."""
+    total = len(a) + len(b)
+    if total == 0 or 2.0 * lcs_length(a, b) / total < threshold:
+        return None
+    ratio = difflib.SequenceMatcher(None, a, b).ratio()
+    return ratio if ratio >= threshold else None
+
+
 @F.pandas_udf(T.DoubleType())
-def sequence_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp similarity of two texts, as difflib's SequenceMatcher.ratio()."""
-    return pd.Series([difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
+def sequence_ratio(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd.Series:
+    """Ratcliff/Obershelp similarity of two texts (difflib's SequenceMatcher.ratio()), or null
+    when it is below the threshold."""
+    return pd.Series([ratio_reaching(x, y, float(t)) for x, y, t in zip(a, b, threshold)], dtype="float64")
 
 
 PAIR_COLUMNS = ["id_a", "id_b", "reviewer_a", "reviewer_b", "rating_a", "rating_b", "label_a", "label_b",
@@ -290,7 +318,9 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.85, width: int
       and a bound from shared bigrams, all upper bounds of the ratio, are evaluated in the JVM on
       occurrence-indexed gram tokens.
 
-    Only surviving pairs get their texts joined back and go to the Arrow-batched similarity UDF.
+    Only surviving pairs get their texts joined back and go to the Arrow-batched similarity UDF,
+    which first bounds the ratio by the longest common subsequence and runs difflib only on pairs
+    that can still reach the threshold.
     """
     norm = normalise_text("review_text")
     rows = reviews.select("review_id", "reviewer_name", "rating", "label", "review_text", norm.alias("_norm")) \
@@ -336,8 +366,8 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.85, width: int
     # Pair costs are very uneven (long repeated texts cost seconds), so the scoring stage gets
     # several small tasks per core and the scheduler balances them.
     n = partitions or 4 * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = with_text.repartition(n, "_rep_a", "_rep_b").withColumn("_sim", sequence_ratio("_norm_a", "_norm_b")) \
-        .filter(F.col("_sim") >= F.lit(threshold)).drop("_norm_a", "_norm_b")
+    scored = with_text.repartition(n, "_rep_a", "_rep_b").withColumn("_sim", sequence_ratio("_norm_a", "_norm_b", F.lit(float(threshold)))) \
+        .filter(F.col("_sim").isNotNull()).drop("_norm_a", "_norm_b")
     info = rows.select("review_id", "reviewer_name", "rating", "label", "review_text")
     ia = info.select(*[F.col(c).alias(f"{c}_ia") for c in info.columns])
     ib = info.select(*[F.col(c).alias(f"{c}_ib") for c in info.columns])

@@ -140,3 +140,26 @@ def test_whitespace_normalisation_matches_python(spark):
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     got = [r.n for r in df.select(normalise_text("t").alias("n")).collect()]
     assert got == [" ".join((s or "").lower().split()) for s in samples]
+
+
+def test_lcs_bounds_difflib_matches():
+    import difflib
+    rng = random.Random(2)
+
+    def dp(a, b):
+        prev = [0] * (len(b) + 1)
+        for x in a:
+            cur = [0]
+            for j, y in enumerate(b):
+                cur.append(prev[j] + 1 if x == y else max(prev[j + 1], cur[j]))
+            prev = cur
+        return prev[-1]
+
+    for _ in range(500):
+        a = "".join(rng.choice("abc d") for _ in range(rng.randint(0, 40)))
+        b = "".join(rng.choice("abc d") for _ in range(rng.randint(0, 40)))
+        assert D.lcs_length(a, b) == dp(a, b)
+        matched = sum(m.size for m in difflib.SequenceMatcher(None, a, b).get_matching_blocks())
+        assert matched <= D.lcs_length(a, b)
+        r = difflib.SequenceMatcher(None, a, b).ratio()
+        assert D.ratio_reaching(a, b, 0.6) == (r if r >= 0.6 else None)
