@@ -387,19 +387,21 @@ def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
-def _classifier(spark: SparkSession, data_dir: str, refit: bool) -> G.ReviewClassifier:
-    path = _out(spark, "models", data_dir)
-    if not refit:
-        try:
-            return G.ReviewClassifier.load(spark, path)
-        except Exception:
-            pass
-    train, _ = _split_rows(spark, data_dir)
+def _fit_and_keep(spark: SparkSession, data_dir: str, train: DataFrame) -> G.ReviewClassifier:
     model = G.fit_review_classifier(train)
-    model.save(path)
+    model.save(_out(spark, "models", data_dir))
     return model
 
 
+def _classifier(spark: SparkSession, data_dir: str) -> G.ReviewClassifier:
+    """The kept classifier of this folder's reviews, fitted now if none is kept yet."""
+    try:
+        return G.ReviewClassifier.load(spark, _out(spark, "models", data_dir))
+    except Exception:
+        train, _ = _split_rows(spark, data_dir)
+        return _fit_and_keep(spark, data_dir, train)
+
+
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form tf-idf weights of every split review over the training vocabulary."""
     train, test = _split_rows(spark, data_dir)
@@ -408,13 +410,12 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on training reviews, keep the model, predict every hold-out review."""
-    model = _classifier(spark, data_dir, refit=True)
-    _, test = _split_rows(spark, data_dir)
-    return G.classify_reviews(model, test)
+    train, test = _split_rows(spark, data_dir)
+    return G.classify_reviews(_fit_and_keep(spark, data_dir, train), test)
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.top_terms(_classifier(spark, data_dir, refit=False), spark)
+    return G.top_terms(_classifier(spark, data_dir), spark)
 
 
 def normalize_responses(spark: SparkSession, data_dir: str) -> DataFrame:
