@@ -148,13 +148,15 @@ class ReviewClassifier:
         return out.withColumn("prediction", F.element_at(names, F.col("_pred").cast("int") + 1))
 
     def save(self, path: str) -> None:
+        """Keep the model in a new folder ``path``; fails if it already exists."""
         spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/lr")
-        self.tfidf.vocabulary_frame(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.model.write().save(f"{path}/lr")
+        self.tfidf.vocabulary_frame(spark).write.mode("errorifexists").parquet(f"{path}/vocabulary")
         spark.createDataFrame([(i, x) for i, x in enumerate(self.labels)], "index int, label string") \
-            .write.mode("overwrite").parquet(f"{path}/labels")
+            .write.mode("errorifexists").parquet(f"{path}/labels")
         spark.createDataFrame([(w,) for w in self.tfidf.stop_words], "word string") \
-            .write.mode("overwrite").parquet(f"{path}/stop_words")
+            .write.mode("errorifexists").parquet(f"{path}/stop_words")
+        spark.createDataFrame([(path,)], "path string").write.mode("errorifexists").parquet(f"{path}/complete")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ReviewClassifier":
@@ -164,6 +166,14 @@ class ReviewClassifier:
         tfidf = TfidfModel([r["term"] for r in vocab], [r["idf"] for r in vocab], stop)
         return ReviewClassifier(tfidf, labels, LogisticRegressionModel.load(f"{path}/lr"))
 
+    @staticmethod
+    def load_latest(spark: SparkSession, folder: str) -> "ReviewClassifier":
+        """The most recently completed model kept under ``folder``."""
+        done = spark.read.parquet(f"{folder}/*/complete").select(
+            "path", F.col("_metadata.file_modification_time").alias("_t"))
+        latest = done.orderBy(F.col("_t").desc()).first()
+        return ReviewClassifier.load(spark, latest["path"])
+
 
 def fit_review_classifier(train: DataFrame, max_terms: int = 5000, c: float = 1.0, max_iter: int = 2000,
                           tol: float = 1e-4, balanced: bool = True, policy: Policy = DEFAULT_POLICY) -> ReviewClassifier:

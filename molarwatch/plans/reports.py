@@ -8,6 +8,7 @@ write under the session's shared work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,21 @@ from molarwatch.sources.sinks import write_table
 from molarwatch.streaming import jobs as H
 
 
+# Every run writes under a folder of its own, so replacing output only ever touches folders this
+# run created.
+RUN = uuid.uuid4().hex[:12]
+
+
 def _out(spark: SparkSession, kind: str, data_dir: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/{kind}/{tag}"
+    return f"{work_dir(spark)}/runs/{RUN}/{kind}/{tag}"
 
 
 # ---------------------------------------------------------------- loading
 
 def _load_and_write(spark: SparkSession, data_dir: str, name: str, loader) -> DataFrame:
     target = f"{_out(spark, 'tables', data_dir)}/{name}"
-    write_table(loader(PT.raw(spark, data_dir, name)), target)
+    write_table(loader(PT.raw(spark, data_dir, name)), target, replace=True)
     return spark.read.parquet(target)
 
 
@@ -65,9 +71,9 @@ def moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review scored and numbered worst first; writes the full queue and the case queue."""
     queue = _queue(spark, data_dir)
     base = _out(spark, "moderation", data_dir)
-    write_table(queue, f"{base}/queue")
+    write_table(queue, f"{base}/queue", replace=True)
     written = spark.read.parquet(f"{base}/queue")
-    write_table(M.case_queue(written), f"{base}/cases")
+    write_table(M.case_queue(written), f"{base}/cases", replace=True)
     return written
 
 
@@ -381,7 +387,7 @@ def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     reviews = PT.reviews(spark, data_dir)
     split = G.stratified_split(reviews)
     target = f"{_out(spark, 'splits', data_dir)}/reviews"
-    write_table(split, target)
+    write_table(split, target, replace=True)
     split = spark.read.parquet(target).select("review_id", "split")
     rows = reviews.join(split, "review_id").select("review_id", "label", "review_text", "split")
     return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
@@ -389,14 +395,14 @@ def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def _fit_and_keep(spark: SparkSession, data_dir: str, train: DataFrame) -> G.ReviewClassifier:
     model = G.fit_review_classifier(train)
-    model.save(_out(spark, "models", data_dir))
+    model.save(f"{_out(spark, 'models', data_dir)}/{uuid.uuid4().hex[:8]}")
     return model
 
 
 def _classifier(spark: SparkSession, data_dir: str) -> G.ReviewClassifier:
     """The kept classifier of this folder's reviews, fitted now if none is kept yet."""
     try:
-        return G.ReviewClassifier.load(spark, _out(spark, "models", data_dir))
+        return G.ReviewClassifier.load_latest(spark, _out(spark, "models", data_dir))
     except Exception:
         train, _ = _split_rows(spark, data_dir)
         return _fit_and_keep(spark, data_dir, train)
@@ -485,7 +491,7 @@ def stream_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running submissions per risk level, kept as a table replaced each micro-batch."""
     base = _out(spark, "streams/risk_counts", data_dir)
     H.run_complete_to_table(H.stream_risk_counts(_stream_source(spark, data_dir)), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table")
+    return H.latest_complete(spark, f"{base}/table")
 
 
 def stream_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,6 +500,6 @@ def stream_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _out(spark, "streams/bursts", data_dir)
     threshold = H.burst_threshold(PT.reviews(spark, data_dir))
     H.run_to_files(H.stream_bursts(_stream_source(spark, data_dir), threshold), f"{base}/sink", f"{base}/checkpoint")
-    H.close_remaining_days(spark, PT.raw(spark, data_dir, "incoming_reviews"), f"{base}/sink", threshold,
-                           f"{base}/closing")
-    return spark.read.parquet(f"{base}/sink").unionByName(spark.read.parquet(f"{base}/closing"))
+    closing = f"{base}/closing-{uuid.uuid4().hex[:8]}"
+    H.close_remaining_days(spark, PT.raw(spark, data_dir, "incoming_reviews"), f"{base}/sink", threshold, closing)
+    return spark.read.parquet(f"{base}/sink").unionByName(spark.read.parquet(closing))

@@ -91,13 +91,21 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str, mode: str = "app
 
 
 def run_complete_to_table(stream: DataFrame, sink: str, checkpoint: str):
-    """Process what is available, replacing the table at ``sink`` with the complete result of
-    each micro-batch (an idempotent write, so a retried batch leaves the same table)."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+    """Process what is available, writing the complete result of each micro-batch to its own
+    folder ``sink/batch=<id>``; ``latest_complete`` reads the newest.  A retried batch rewrites
+    only the folder of that same batch, so the write is idempotent."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
     return _run(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
+def latest_complete(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete result written by ``run_complete_to_table``."""
+    df = spark.read.parquet(sink)
+    last = df.agg(F.max("batch").alias("_b"))
+    return df.join(F.broadcast(last), F.col("batch") == F.col("_b")).drop("batch", "_b")
+
+
 def close_remaining_days(spark: SparkSession, batch_submissions: DataFrame, sink: str,
                          threshold: DataFrame, closing: str) -> None:
     """At the end of a bounded input, write the days the watermark has not yet closed.
@@ -116,4 +124,4 @@ def close_remaining_days(spark: SparkSession, batch_submissions: DataFrame, sink
         F.to_date(F.window("event_time", "1 day").start).alias("day")).agg(F.count(F.lit(1)).alias("submissions"))
     rest = days.crossJoin(F.broadcast(last)).filter(F.col("_last").isNull() | (F.col("day") > F.col("_last"))) \
         .select("day", "submissions")
-    flag_days(rest, threshold).write.mode("overwrite").parquet(closing)
+    flag_days(rest, threshold).write.mode("errorifexists").parquet(closing)

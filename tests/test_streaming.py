@@ -59,7 +59,7 @@ def test_stream_risk_counts_equal_batch(spark):
     subs = _submissions(spark)
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     H.run_complete_to_table(H.stream_risk_counts(_stream(spark, subs)), f"{work}/table", f"{work}/ckpt")
-    got = {r.risk_level: r.submissions for r in spark.read.parquet(f"{work}/table").collect()}
+    got = {r.risk_level: r.submissions for r in H.latest_complete(spark, f"{work}/table").collect()}
     expected: dict = {}
     for r in subs.distinct().collect():
         level = {"Treatment": "High Risk", "Staff": "Needs Review", "Positive": "Safe", "Neutral": "Safe"}.get(r.label, "Unknown")
