@@ -77,9 +77,10 @@ def typed_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def one_per_key(df: DataFrame, table: str) -> DataFrame:
-    """One row per key.  Rows that share a key are identical copies, so dropping repeated rows
-    leaves one row per key; a hash aggregate over the whole row does it with map-side combining."""
-    return df.distinct()
+    """One row per key.  Rows that share a key are identical copies, so keeping one row per key
+    is exact.  Deduplicating on the key alone (not on the whole row) lets Catalyst prune the
+    columns a report does not use down to the Parquet scan; the aggregate combines map-side."""
+    return df.dropDuplicates([KEYS[table]])
 
 
 def standardize_treatments(df: DataFrame, column: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
