@@ -90,11 +90,11 @@ def moderation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.risk_summary(M.classify_severity(PT.reviews(spark, data_dir)))
+    return M.risk_summary(M.classify_severity(PT.reviews(spark, data_dir, ["label", "rating"])))
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.severity_distribution(M.classify_severity(PT.reviews(spark, data_dir)))
+    return M.severity_distribution(M.classify_severity(PT.reviews(spark, data_dir, ["label", "rating"])))
 
 
 def priority_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +102,11 @@ def priority_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.weekly_moderation(PT.reviews(spark, data_dir))
+    return M.weekly_moderation(PT.reviews(spark, data_dir, ["label", "rating", "review_date"]))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.tier_distribution(PT.reviews(spark, data_dir))
+    return M.tier_distribution(PT.reviews(spark, data_dir, ["label", "rating"]))
 
 
 def category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def review_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complaint_rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.complaint_rating_tiers(PT.reviews(spark, data_dir))
+    return M.complaint_rating_tiers(PT.reviews(spark, data_dir, ["label", "rating"]))
 
 
 def appeal_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def appeal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.arrival_rate(PT.reviews(spark, data_dir))
+    return M.arrival_rate(PT.reviews(spark, data_dir, ["review_date"]))
 
 
 def ops_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def backlog_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- abuse
 
 def daily_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.daily_bursts(PT.reviews(spark, data_dir))
+    return D.daily_bursts(PT.reviews(spark, data_dir, ["label", "rating", "review_date"]))
 
 
 def burst_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def burst_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burst_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.burst_status(PT.reviews(spark, data_dir))
+    return D.burst_status(PT.reviews(spark, data_dir, ["label", "rating", "review_date"]))
 
 
 def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trends
 
 def complaint_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.complaint_growth(PT.reviews(spark, data_dir))
+    return E.complaint_growth(PT.reviews(spark, data_dir, ["label", "rating", "review_date"]))
 
 
 def emerging_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def emerging_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.quarterly_volume(PT.reviews(spark, data_dir))
+    return E.quarterly_volume(PT.reviews(spark, data_dir, ["label", "rating", "review_date"]))
 
 
 def emerging_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.review_breakdowns(PT.reviews(spark, data_dir))
+    return B.review_breakdowns(PT.reviews(spark, data_dir, ["label", "rating"]))
 
 
 def patient_slice(spark: SparkSession, data_dir: str) -> DataFrame:

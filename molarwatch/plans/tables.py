@@ -21,8 +21,9 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path(data_dir, name))
 
 
-def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.load_reviews(raw(spark, data_dir, "reviews"))
+def reviews(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Typed reviews, optionally only ``columns`` (plus review_id)."""
+    return T.load_reviews(raw(spark, data_dir, "reviews"), columns)
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:

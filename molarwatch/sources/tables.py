@@ -77,10 +77,11 @@ def typed_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def one_per_key(df: DataFrame, table: str) -> DataFrame:
-    """One row per key.  Rows that share a key are identical copies, so keeping one row per key
-    is exact.  Deduplicating on the key alone (not on the whole row) lets Catalyst prune the
-    columns a report does not use down to the Parquet scan; the aggregate combines map-side."""
-    return df.dropDuplicates([KEYS[table]])
+    """One row per key.  Rows that share a key are identical copies, so dropping repeated rows
+    leaves one row per key.  A distinct over the row is a hash aggregate with map-side combining;
+    keeping one row per key instead would need a sort-based aggregate for the text columns, which
+    measured twice as slow on text-heavy reports."""
+    return df.distinct()
 
 
 def standardize_treatments(df: DataFrame, column: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -93,9 +94,15 @@ def standardize_treatments(df: DataFrame, column: str, policy: Policy = DEFAULT_
     return df.withColumn(column, mapped.otherwise(stripped) if mapped is not None else stripped)
 
 
-def load_reviews(raw: DataFrame) -> DataFrame:
-    """Typed reviews, one row per review_id; values pass through unchanged."""
-    return one_per_key(typed_table(raw, "reviews"), "reviews")
+def load_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed reviews, one row per review_id; values pass through unchanged.
+
+    ``columns`` keeps only those columns (and review_id) before removing repeats, so a report
+    that needs a few columns reads only those from storage and shuffles only those."""
+    df = typed_table(raw, "reviews")
+    if columns is not None:
+        df = df.select("review_id", *[c for c in columns if c != "review_id"])
+    return one_per_key(df, "reviews")
 
 
 def load_patients(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
