@@ -5,10 +5,11 @@ Each function takes (spark, data_dir), applies an operator to a whole table and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molarwatch.llm import mixing, packing, quality_model, quality_rules, simhash, token_store
+from molarwatch.llm import (licences, mixing, packing, quality_model, quality_rules, secrets, simhash,
+                            token_store)
 from molarwatch.llm.common import documents, labels, new_folder
 
 
@@ -47,3 +48,23 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document from a model that knows good and unlabelled texts only."""
     return quality_model.quality_scores(documents(spark, data_dir), labels(spark, data_dir))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, all spans, and a checksum of the pattern spans."""
+    found = secrets.scan_secrets(documents(spark, data_dir))
+
+    def joined(keep) -> Column:
+        return F.array_join(F.transform(F.filter("spans", keep), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(lambda s: s["kind"] != "credential"), 256).alias("base_sha256"),
+                        joined(lambda s: F.lit(True)).alias("spans"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families of every document, with where and how surely each notice was found."""
+    found = licences.scan_licences(documents(spark, data_dir))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
