@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molarwatch.llm import (licences, mixing, packing, quality_model, quality_rules, secrets, simhash,
+from molarwatch.llm import (licences, mixing, neighbours, packing, quality_model, quality_rules, secrets, simhash,
                             token_store)
 from molarwatch.llm.common import documents, labels, new_folder
 
@@ -68,3 +68,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence families of every document, with where and how surely each notice was found."""
     found = licences.scan_licences(documents(spark, data_dir))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
