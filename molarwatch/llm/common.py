@@ -25,9 +25,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, for results that several steps read."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once as a table under the shared checkpoint folder, for results that several
+    steps read: a lost executor costs no recomputation, and each step reads only its columns."""
+    path = new_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

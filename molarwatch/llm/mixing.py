@@ -114,3 +114,17 @@ def block_slots(targets: DataFrame, block_words: int) -> DataFrame:
     slots = spark.range(total).select(F.col("id").alias("slot"), (turn - F.floor(turn)).alias("_point"))
     placed = slots.join(F.broadcast(edges), (F.col("_point") >= F.col("_lo")) & (F.col("_point") < F.col("_hi"))).select("slot", "source_no")
     return positions(placed, [F.col("slot").asc()], "_block", ["source_no"]).withColumn("_block", F.col("_block") - 1)
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3) -> DataFrame:
+    """``docs`` as the mixture takes them: each document as often as its words are drawn, rounded to
+    whole documents, so up to ``passes`` times or not at all.
+
+    All columns are kept.  Rows that share a ``doc_id``, or have none, are drawn alike."""
+    draws, sized = mix_sources(docs, weights, passes)
+    taken = draws.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    copies = (sized.join(taken, "row_id").groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")).filter("_copies > 0"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"))
+    return (rows.join(copies, F.col("_doc").eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*"))

@@ -186,4 +186,8 @@ def pack_documents(docs: DataFrame, length: int = 2048, tokenizer: str | None =
                    keep_ids: bool = True) -> DataFrame:
     """``docs`` as packed pieces: ``doc_id, piece, start, length, ids_crc32[, ids], sequence_id, offset``."""
     pieces = token_pieces(docs, length, tokenizer, end_id).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(stored(pieces if keep_ids else pieces.drop("ids")), length)
+    if not keep_ids:
+        return pack_pieces(stored(pieces.drop("ids")), length)
+    # The ids stay where they are while places are sought, and join them at the end.
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    return pack_pieces(pieces.drop("ids"), length).join(pieces.select("_row", "ids"), "_row").drop("_row")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molarwatch.llm.common import stored
-from molarwatch.llm.text_stats import RATIOS, text_counts, with_ratios
+from molarwatch.llm.text_stats import RATIOS, counted_rows, text_counts, with_ratios
 
 BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
 
@@ -105,6 +105,21 @@ def rejected(rules: list[Rule]) -> Column:
     return out
 
 
+def rules_from_labels(counts: DataFrame, labels: DataFrame, max_labelled: int) -> list[Rule]:
+    """Rules learned from labelled rows of ``counts`` that pass the base rules."""
+    marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
+    sample = (counts.filter(f"not ({BASE_FAILED})").join(marks.filter("quality is not null"), "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").select("quality", *RATIOS).limit(max_labelled).toPandas())
+    return learn_rules({c: sample[c].to_numpy(float) for c in RATIOS}, sample["quality"].to_numpy() == 0)
+
+
+def judged(counts: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``counts`` with ``base_failed``, the ``rule`` that rejects a row, if any, and ``kept``."""
+    return (counts.withColumn("base_failed", F.expr(BASE_FAILED))
+            .withColumn("rule", F.when(~F.col("base_failed"), rejected(rules)))
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
 def quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> DataFrame:
     """Counts, base verdict and learned verdict of every document of ``docs`` (``doc_id``, ``text``).
 
@@ -112,11 +127,14 @@ def quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000
     from at most ``max_labelled`` labelled documents that pass the base rules, chosen by a hash of
     their id.  ``rule`` is the learned rule that rejects a document, null if none does.  A null or
     empty text has no words and fails the base rules; repeated rows are judged alike."""
-    counts = stored(with_ratios(text_counts(docs)).withColumn("base_failed", F.expr(BASE_FAILED)))
-    marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    sample = (counts.filter("not base_failed").join(marks.filter("quality is not null"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").select("quality", *RATIOS).limit(max_labelled).toPandas())
-    table = {c: sample[c].to_numpy(float) for c in RATIOS}
-    rules = learn_rules(table, sample["quality"].to_numpy() == 0)
-    return counts.withColumn("rule", F.when(~F.col("base_failed"), rejected(rules))).withColumn(
-        "kept", ~F.col("base_failed") & F.col("rule").isNull())
+    counts = stored(with_ratios(text_counts(docs)))
+    return judged(counts, rules_from_labels(counts, labels, max_labelled))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns.
+
+    Texts are counted again instead of joined to their verdicts, so no text is shuffled and a row
+    without an id, or with another row's id, is judged by its own text."""
+    learned = rules_from_labels(with_ratios(text_counts(docs)), labels, max_labelled)
+    return judged(with_ratios(counted_rows(docs)), learned).filter("kept").select("row.*")

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molarwatch.llm import (licences, mixing, neighbours, packing, quality_model, quality_rules, secrets, simhash,
-                            token_store)
+from molarwatch.llm import (licences, mixing, neighbours, packing, quality_model, quality_rules, repeats, secrets,
+                            simhash, token_store)
 from molarwatch.llm.common import documents, labels, new_folder
 
 
@@ -74,3 +74,9 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that also start earlier."""
+    return repeats.cut_repeats(documents(spark, data_dir), 100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

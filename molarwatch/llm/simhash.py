@@ -162,3 +162,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, shard_
     of = fps.join(components, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
     return prints.join(of, "fp", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    All columns are kept.  Rows that share a ``doc_id`` stay or go together; rows without one stay."""
+    others = near_duplicates(docs, shingle, distance).filter("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from molarwatch.llm.common import texts_of
 
@@ -72,14 +73,28 @@ def count_text(text: str) -> tuple[int, ...]:
             int((hashes[1:] == hashes[:-1]).sum()), len(set(words)))
 
 
+def _columns(texts: pa.Array) -> list[pa.Array]:
+    rows = np.array([count_text(t.as_py() or "") for t in texts], np.int64).reshape(-1, len(COUNTS))
+    return [pa.array(c) for c in rows.T.copy()]
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``COUNTS`` of every whole text; a null text counts as empty."""
     def counted(batches):
         for batch in batches:
-            rows = np.array([count_text(t.as_py()) for t in batch["text"]], np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, rows.T.copy())], ["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *_columns(batch["text"])], ["doc_id", *COUNTS])
     return texts_of(docs).mapInArrow(counted, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
+def counted_rows(docs: DataFrame) -> DataFrame:
+    """``COUNTS`` beside each row of ``docs``, which is kept whole in ``row`` so that names cannot clash."""
+    def counted(batches):
+        for batch in batches:
+            texts = batch["row"].field(batch["row"].type.get_field_index("text"))
+            yield pa.RecordBatch.from_arrays([batch["row"], *_columns(texts)], ["row", *COUNTS])
+    schema = T.StructType([T.StructField("row", docs.schema), *(T.StructField(c, T.LongType()) for c in COUNTS)])
+    return docs.select(F.struct("*").alias("row")).mapInArrow(counted, schema)
+
+
 def with_ratios(counts: DataFrame) -> DataFrame:
     return counts.withColumns({name: F.expr(rule).cast("double") for name, rule in RATIOS.items()})
