@@ -1,97 +1,67 @@
 """Upper-tail probabilities of the F and chi-square distributions.
 
 They are evaluated on one aggregated row per test, after Spark has computed the sufficient
-statistics, through an Arrow-batched pandas UDF.  The regularised incomplete beta function uses
-its continued fraction and the regularised incomplete gamma function its series or continued
-fraction (the classical Lentz evaluations).
+statistics, through an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import accumulate, count, takewhile
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+def continued_fraction(terms: Iterator[tuple[float, float]], tolerance: float = 1e-15) -> float:
+    """b0 + a1 / (b1 + a2 / (b2 + ...)) for ``terms`` (a, b), the first a unused.
+
+    Numerators and denominators of the convergents follow the recurrence X_n = b_n X_(n-1) +
+    a_n X_(n-2); both are scaled by the last denominator, which keeps them in range."""
+    _, value = next(terms)
+    older, newer = (1.0, 0.0), (value, 1.0)
+    for a, b in terms:
+        top, bottom = (b * new + a * old for new, old in zip(newer, older))
+        if bottom == 0.0:
+            older, newer = newer, (top, bottom)
+            continue
+        older, newer = tuple(x / bottom for x in newer), (top / bottom, 1.0)
+        if abs(newer[0] - value) <= tolerance * abs(newer[0]):
+            return newer[0]
+        value = newer[0]
+    return value
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+    """Regularised incomplete beta function I_x(a, b), by its fraction over x, which converges fast
+    below the mean; above it I_x(a, b) = 1 - I_(1-x)(b, a)."""
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):
+        return 1.0 - betainc(b, a, 1.0 - x)
+
+    def terms():
+        yield 0.0, 1.0
+        for n in count(1):
+            k = n // 2
+            even, odd = k * (b - k), -(a + k) * (a + b + k)
+            yield (odd if n % 2 else even) * x / ((a + n - 1) * (a + n)), 1.0
+
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(scale) / (a * continued_fraction(terms()))
 
 
 def gammaincc(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(a, x)."""
+    """Regularised upper incomplete gamma function Q(a, x): its fraction for large x, else one minus
+    the power series of the lower function."""
     if x <= 0.0:
         return 1.0
-    ln_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(ln_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER + 1):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(ln_front) * h
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x > a + 1.0:
+        return scale / continued_fraction((n * (a - n), x - a + 2 * n + 1) for n in count())
+    series = accumulate((x / (a + n) for n in count(1)), lambda term, factor: term * factor, initial=1.0 / a)
+    return 1.0 - scale * math.fsum(takewhile(lambda term: term > 1e-18, series))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
