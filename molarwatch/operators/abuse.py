@@ -20,6 +20,7 @@ from molarwatch.functions import labels as L
 from molarwatch.functions.numeric import count_if, div, pct, round_even, round_up
 from molarwatch.functions.text import normalise_text, preview
 from molarwatch.policy import DEFAULT_POLICY, Policy
+from molarwatch.session import work_dir
 
 
 def _dated(reviews: DataFrame) -> DataFrame:
@@ -216,6 +217,13 @@ def account_risk(reviews: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return out.withColumn("action", enforcement_action(F.col("score")))
 
 
+def account_actions(accounts: DataFrame) -> DataFrame:
+    """Number of accounts per enforcement action of ``account_risk``, actions without any included."""
+    actions = accounts.sparkSession.createDataFrame([("None",), *((name,) for name, _ in ACTIONS)], "action string")
+    per = accounts.groupBy("action").agg(F.count(F.lit(1)).alias("_n"))
+    return actions.join(F.broadcast(per), "action", "left").select("action", F.coalesce("_n", F.lit(0)).alias("accounts"))
+
+
 # ---------------------------------------------------------------- duplicates
 
 def text_fingerprints(reviews: DataFrame, width: int = 40) -> DataFrame:
@@ -282,7 +290,8 @@ def ratio_reaching(a: str, b: str, threshold: float) -> float | None:
     total = len(a) + len(b)
     if total == 0 or 2.0 * lcs_length(a, b) / total < threshold:
         return None
-    ratio = difflib.SequenceMatcher(None, a, b).ratio()
+    # Without the matcher's heuristic for long texts, which ignores their frequent characters.
+    ratio = difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
     return ratio if ratio >= threshold else None
 
 
@@ -326,6 +335,10 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.85, width: int
     rows = reviews.select("review_id", "reviewer_name", "rating", "label", "review_text", norm.alias("_norm")) \
         .filter(F.col("_norm") != "")
     texts = rows.groupBy("_norm").agg(F.min("review_id").alias("_rep"), F.count(F.lit(1)).alias("_copies"))
+    # A text that shares its fingerprint with no other text has no partner.
+    start = F.substring("_norm", 1, width)
+    shared = texts.groupBy(start.alias("_shared")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    texts = texts.join(shared, start == F.col("_shared"), "left_semi")
     ratio = threshold / (2.0 - threshold)
     length = F.length("_norm")
     compact = texts.select(
@@ -403,33 +416,37 @@ def same_day_pairs(reviews: DataFrame) -> DataFrame:
 
 
 def _duplicate_pairs(reviews: DataFrame, threshold: float) -> DataFrame:
-    near = near_duplicate_pairs(reviews, threshold).withColumn("method", F.lit("Fuzzy Match")) \
-        .drop("copies_a", "copies_b")
+    near = near_duplicate_pairs(reviews, threshold).withColumn("method", F.lit("Fuzzy Match"))
     same = same_day_pairs(reviews).withColumn("reviewer_a", F.col("reviewer_name")) \
         .withColumn("reviewer_b", F.col("reviewer_name")).withColumn("method", F.lit("Same Reviewer Same Day")) \
+        .withColumn("copies_a", F.lit(1).cast("bigint")).withColumn("copies_b", F.lit(1).cast("bigint")) \
         .select(*near.columns)
-    return near.unionByName(same)
+    work_dir(reviews.sparkSession)
+    return near.unionByName(same).checkpoint()
 
 
 def duplicate_figures(reviews: DataFrame, threshold: float = 0.85, pairs: DataFrame | None = None) -> DataFrame:
-    """Per detection method: findings (reviews for exact copies, pairs otherwise), maximum and
-    mean similarity."""
+    """Per detection method: findings (reviews for exact copies, pairs of reviews otherwise), maximum
+    and mean similarity.  A pair of texts counts once for each pair of reviews that carry them.
+    Without findings a method has 0 and null similarities."""
     pairs = _duplicate_pairs(reviews, threshold) if pairs is None else pairs
     methods = reviews.sparkSession.createDataFrame(
         [("Exact Match",), ("Fuzzy Match",), ("Same Reviewer Same Day",)], "method string")
-    exact = exact_duplicates(reviews).agg(
-        F.count(F.lit(1)).alias("method_findings"), F.max("similarity").alias("method_max_similarity"),
-        F.avg("similarity").alias("method_mean_similarity")).withColumn("method", F.lit("Exact Match"))
-    per = pairs.groupBy("method").agg(
-        F.count(F.lit(1)).alias("method_findings"), F.max("similarity").alias("method_max_similarity"),
-        F.avg("similarity").alias("method_mean_similarity")).unionByName(exact)
-    return methods.join(per, "method", "left").select(
-        "method", F.coalesce("method_findings", F.lit(0)).cast("bigint").alias("method_findings"),
-        "method_max_similarity", round_even("method_mean_similarity", 4).alias("method_mean_similarity"))
+    exact = exact_duplicates(reviews).select(F.lit("Exact Match").alias("method"), F.lit(1).cast("bigint").alias("_w"), "similarity")
+    per = pairs.select("method", (F.col("copies_a") * F.col("copies_b")).alias("_w"), "similarity").unionByName(exact)
+    scored = F.when(F.col("similarity").isNotNull(), F.col("_w"))
+    per = per.groupBy("method").agg(
+        F.sum("_w").alias("_n"), F.max("similarity").alias("max_similarity"),
+        (F.sum(F.col("similarity") * F.col("_w")) / F.sum(scored)).alias("mean_similarity"))
+    return methods.join(F.broadcast(per), "method", "left").select(
+        "method", F.coalesce("_n", F.lit(0)).cast("bigint").alias("findings"), "max_similarity", "mean_similarity")
 
 
 def duplicate_report(reviews: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Near-duplicate and same-day pairs in one table (no de-duplication between methods), each
-    row carrying its method's figures from ``duplicate_figures``."""
+    row carrying its method's figures from ``duplicate_figures``.  A near-duplicate row stands for
+    all ``copies_a`` x ``copies_b`` pairs of reviews with its two texts."""
     pairs = _duplicate_pairs(reviews, threshold)
-    return pairs.join(F.broadcast(duplicate_figures(reviews, threshold, pairs)), "method", "left")
+    figures = duplicate_figures(reviews, threshold, pairs).select("method", *[
+        F.col(c).alias(f"method_{c}") for c in ("findings", "max_similarity", "mean_similarity")])
+    return pairs.join(F.broadcast(figures), "method", "left")

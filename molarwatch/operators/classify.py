@@ -47,10 +47,11 @@ def stratified_split(reviews: DataFrame, test: float = 0.3, seed: int = 42,
     counts = base.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
     allw = Window.partitionBy()
     n = F.sum("_c").over(allw)
-    n_test = F.ceil(F.lit(test) * n).cast("bigint")
+    # Products of two counts exceed 64 bits on billions of reviews, so they are decimals.
+    n_test = F.ceil(F.lit(str(test)).cast("decimal(9,8)") * n.cast("decimal(19,0)")).cast("bigint")
     quotas = counts.select("label", "_c", n.alias("_n"), n_test.alias("_nt"))
-    prod = F.col("_nt") * F.col("_c")
-    quotas = quotas.select("label", F.floor(prod / F.col("_n")).cast("bigint").alias("_base"),
+    prod = F.col("_nt").cast("decimal(19,0)") * F.col("_c").cast("decimal(19,0)")
+    quotas = quotas.select("label", ((prod - F.pmod(prod, F.col("_n"))) / F.col("_n")).cast("bigint").alias("_base"),
                            F.pmod(prod, F.col("_n")).alias("_rem"), "_nt")
     quotas = quotas.withColumn("_left", F.col("_nt") - F.sum("_base").over(allw))
     order = Window.orderBy(F.col("_rem").desc(), F.col("label").asc())

@@ -16,6 +16,7 @@ from molarwatch.functions import labels as L
 from molarwatch.functions.numeric import count_if, div, pct, round_even, round_up
 from molarwatch.functions.text import is_blank, preview
 from molarwatch.operators.numbering import positions
+from molarwatch.operators.stats import seeded_order
 from molarwatch.policy import DEFAULT_POLICY, Policy
 
 
@@ -166,7 +167,7 @@ def priority_queue(reviews: DataFrame, as_of, k: int = 50, window_days: int = 30
     of 1 and no flag.  Only the k rows are ranked after the top-k selection.
     """
     hist = reviewer_history(reviews, policy).select("reviewer_name", "reviewer_reviews", "repeat_low_rater")
-    cand = reviews.filter((F.col("label") != "Positive") & F.col("rating").isNotNull())
+    cand = reviews.filter(~F.col("label").eqNullSafe("Positive") & F.col("rating").isNotNull())
     df = with_history(cand, hist)
     recent = is_recent(F.col("review_date"), as_of, window_days, include_future=False)
     low = F.coalesce(F.col("repeat_low_rater"), F.lit(False))
@@ -432,6 +433,19 @@ def appeal_status(queue: DataFrame, appeals: DataFrame) -> DataFrame:
     )
 
 
+def appeal_audit_sample(status: DataFrame, reviews: DataFrame, share: float = 0.15, seed: int = 42) -> DataFrame:
+    """A reproducible draw of ``share`` of the appealed cases, rounded half to even, for an audit of
+    their decisions.
+
+    Cases are numbered in a seeded hash order, so the draw depends on the cases and the seed alone."""
+    appealed = status.filter(F.col("status") == "Appealed").select("case_id", "review_id", "severity", "outcome")
+    drawn = positions(appealed, seeded_order("review_id", seed), name="_draw")
+    size = drawn.agg(F.bround(F.count(F.lit(1)) * F.lit(share).cast("decimal(9,6)"), 0).alias("_size"))
+    drawn = drawn.crossJoin(F.broadcast(size)).filter(F.col("_draw") <= F.col("_size"))
+    return drawn.join(reviews.select("review_id", "rating", "label", "review_text"), "review_id").select(
+        "case_id", "review_id", "severity", "outcome", "rating", "label", "review_text")
+
+
 def appeal_summary(status: DataFrame) -> DataFrame:
     """One row: eligible, appealed, upheld, overturned and the observed rates [1, half even]."""
     s, o = F.col("status"), F.col("outcome")

@@ -80,6 +80,19 @@ def visits_by_month(visits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"))
 
 
+def visits_by_year(visits: DataFrame, last_year: int | None = None) -> DataFrame:
+    """Visits per calendar year, optionally up to ``last_year``."""
+    per = visits.groupBy(F.year("visit_date").alias("year")).agg(F.count(F.lit(1)).alias("visits"))
+    return per if last_year is None else per.filter(F.col("year") <= last_year)
+
+
+def mean_visits_by_treatment(patients: DataFrame) -> DataFrame:
+    """Patients and mean visits, unrounded and [2], per primary treatment, null included."""
+    return patients.groupBy("primary_treatment").agg(
+        F.count(F.lit(1)).alias("patients"), F.avg("total_visits").alias("mean_visits")
+    ).withColumn("mean_visits_rounded", round_up("mean_visits", 2))
+
+
 def treatment_trends(visits: DataFrame) -> DataFrame:
     """Monthly visits per treatment with growth, moving average, running total, peak and trend.
 

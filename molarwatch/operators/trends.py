@@ -40,7 +40,7 @@ def emerging_monthly(reviews: DataFrame) -> DataFrame:
     """Label-months whose volume jumps against the label's two previous observed months."""
     base = _dated(reviews).filter(F.col("label").isNotNull() & (F.col("label") != "Positive"))
     per = base.groupBy(month_key("review_date").alias("month"), "label").agg(
-        F.count(F.lit(1)).alias("reviews"), round_up(F.avg("rating"), 2).alias("mean_rating"),
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating"),
         count_if(F.col("rating") == 1).alias("one_star"))
     w = Window.partitionBy("label").orderBy("month")
     baseline = round_up(F.avg("reviews").over(w.rowsBetween(-2, -1)), 2)
@@ -51,8 +51,8 @@ def emerging_monthly(reviews: DataFrame) -> DataFrame:
                     quart.cast("int").alias("quartile"))
     b, n = F.col("baseline"), F.col("reviews")
     df = df.withColumn("ratio", round_up(div(n, F.when(b != 0, b)), 2))
-    status = F.when(b.isNull(), "NEW CATEGORY").when(n >= F.lit(2.0) * b, "EMERGING CRISIS") \
-        .when(n >= F.lit(1.5) * b, "ELEVATED RISK")
+    status = F.when(b.isNull(), "NEW CATEGORY").when(F.col("ratio") >= 2, "EMERGING CRISIS") \
+        .when(F.col("ratio") >= 1.5, "ELEVATED RISK")
     return df.withColumn("status", status).filter(F.col("status").isNotNull()).select(
         "month", "label", "reviews", "mean_rating", "one_star", "baseline", "ratio", "rating_change",
         "quartile", "status")
@@ -109,7 +109,7 @@ def emerging_quarterly(reviews: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     out = per.select(
         "label", "total", round_even("_recent", 1).alias("recent_mean"), round_even("_prior", 1).alias("prior_mean"),
         round_even(trend_raw, 1).alias("trend_pct"), round_even(growth_raw, 1).alias("latest_growth"),
-        (F.coalesce(growth_raw > 50, F.lit(False)) | ((prev == 0) & (last > 0))).alias("emerging"),
+        (F.coalesce(round_even(growth_raw, 1) > 50, F.lit(False)) | ((prev == 0) & (last > 0))).alias("emerging"),
     )
     t = F.col("trend_pct")
     out = out.withColumn("trend", F.when(t > 20, "Rising").when(t < -20, "Declining").otherwise("Stable"))

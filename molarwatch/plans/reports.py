@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from molarwatch.sources.sinks import write_table
 from molarwatch.streaming import jobs as H
 
 
+# What a report reads of reviews unless it needs their text.
+FACTS = ["reviewer_name", "rating", "review_date", "label"]
+
 # Every run writes under a folder of its own, so replacing output only ever touches folders this
 # run created.
 RUN = uuid.uuid4().hex[:12]
@@ -40,31 +44,32 @@ def _out(spark: SparkSession, kind: str, data_dir: str) -> str:
 
 # ---------------------------------------------------------------- loading
 
-def _load_and_write(spark: SparkSession, data_dir: str, name: str, loader) -> DataFrame:
-    target = f"{_out(spark, 'tables', data_dir)}/{name}"
+def _load_and_write(spark: SparkSession, data_dir: str, name: str, loader, output: str | None) -> DataFrame:
+    """Write to ``output``, replacing an earlier table there, or to this run's own folder."""
+    target = output or f"{_out(spark, 'tables', data_dir)}/{name}"
     write_table(loader(PT.raw(spark, data_dir, name)), target, replace=True)
     return spark.read.parquet(target)
 
 
-def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed review table, one row per review_id, written for later jobs."""
-    return _load_and_write(spark, data_dir, "reviews", ST.load_reviews)
+    return _load_and_write(spark, data_dir, "reviews", ST.load_reviews, output)
 
 
-def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed patient table with standardised treatment names, written for later jobs."""
-    return _load_and_write(spark, data_dir, "patients", ST.load_patients)
+    return _load_and_write(spark, data_dir, "patients", ST.load_patients, output)
 
 
-def load_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed visit table with standardised treatment names, written for later jobs."""
-    return _load_and_write(spark, data_dir, "visits", ST.load_visits)
+    return _load_and_write(spark, data_dir, "visits", ST.load_visits, output)
 
 
 # ---------------------------------------------------------------- moderation
 
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.moderation_queue(PT.reviews(spark, data_dir), AS_OF)
+    return M.moderation_queue(PT.reviews(spark, data_dir, FACTS), AS_OF)
 
 
 def moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.risk_score(PT.reviews(spark, data_dir), AS_OF)
+    return M.risk_score(PT.reviews(spark, data_dir, FACTS), AS_OF)
 
 
 def moderation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,19 +115,19 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.category_risk(PT.reviews(spark, data_dir), AS_OF)
+    return M.category_risk(PT.reviews(spark, data_dir, FACTS), AS_OF)
 
 
 def score_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.score_incoming(PT.raw(spark, data_dir, "incoming_reviews"), PT.reviews(spark, data_dir), AS_OF)
+    return M.score_incoming(PT.raw(spark, data_dir, "incoming_reviews"), PT.reviews(spark, data_dir, FACTS), AS_OF)
 
 
 def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.policy_backtest(PT.reviews(spark, data_dir), PT.raw(spark, data_dir, "policy_grid"))
+    return M.policy_backtest(PT.reviews(spark, data_dir, FACTS), PT.raw(spark, data_dir, "policy_grid"))
 
 
 def review_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.review_slice(M.classify_severity(PT.reviews(spark, data_dir)), year=2025, max_rating=3)
+    return M.review_slice(M.classify_severity(PT.reviews(spark, data_dir, FACTS)), year=2025, max_rating=3)
 
 
 def complaint_rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,17 +142,21 @@ def appeal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.appeal_summary(appeal_status(spark, data_dir))
 
 
+def appeal_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.appeal_audit_sample(appeal_status(spark, data_dir), PT.reviews(spark, data_dir))
+
+
 def arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.arrival_rate(PT.reviews(spark, data_dir, ["review_date"]))
 
 
 def ops_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = PT.reviews(spark, data_dir)
+    reviews = PT.reviews(spark, data_dir, FACTS)
     return M.ops_capacity(M.classify_severity(reviews), reviews)
 
 
 def backlog_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.backlog_clearance(M.classify_severity(PT.reviews(spark, data_dir)), PT.raw(spark, data_dir, "staffing"))
+    return M.backlog_clearance(M.classify_severity(PT.reviews(spark, data_dir, FACTS)), PT.raw(spark, data_dir, "staffing"))
 
 
 # ---------------------------------------------------------------- abuse
@@ -157,7 +166,7 @@ def daily_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def burst_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.burst_summary(PT.reviews(spark, data_dir))
+    return D.burst_summary(PT.reviews(spark, data_dir, FACTS))
 
 
 def burst_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,19 +174,23 @@ def burst_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.repeat_reviewers(PT.reviews(spark, data_dir))
+    return D.repeat_reviewers(PT.reviews(spark, data_dir, FACTS))
 
 
 def suspicious_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.suspicious_reviewers(PT.reviews(spark, data_dir))
+    return D.suspicious_reviewers(PT.reviews(spark, data_dir, FACTS))
 
 
 def suspicion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.suspicion_summary(D.suspicious_reviewers(PT.reviews(spark, data_dir)))
+    return D.suspicion_summary(D.suspicious_reviewers(PT.reviews(spark, data_dir, FACTS)))
 
 
 def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.account_risk(PT.reviews(spark, data_dir))
+    return D.account_risk(PT.reviews(spark, data_dir, FACTS))
+
+
+def account_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.account_actions(account_risk(spark, data_dir))
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,14 +213,22 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.duplicate_report(PT.reviews(spark, data_dir))
 
 
+def duplicate_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.duplicate_figures(PT.reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- trends
 
+def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.period_volume(PT.reviews(spark, data_dir, FACTS), "month", by_label=True).withColumnRenamed("period", "month")
+
+
 def complaint_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.complaint_growth(PT.reviews(spark, data_dir, ["label", "rating", "review_date"]))
 
 
 def emerging_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.emerging_monthly(PT.reviews(spark, data_dir))
+    return E.emerging_monthly(PT.reviews(spark, data_dir, FACTS))
 
 
 def quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,23 +236,23 @@ def quarterly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emerging_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.emerging_quarterly(PT.reviews(spark, data_dir))
+    return E.emerging_quarterly(PT.reviews(spark, data_dir, FACTS))
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.volume_trend(PT.reviews(spark, data_dir))
+    return E.volume_trend(PT.reviews(spark, data_dir, FACTS))
 
 
 def rating_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.rating_slope(PT.reviews(spark, data_dir))
+    return E.rating_slope(PT.reviews(spark, data_dir, FACTS))
 
 
 def service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.service_quality(PT.reviews(spark, data_dir))
+    return E.service_quality(PT.reviews(spark, data_dir, FACTS))
 
 
 def first_last_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.first_last_trend(PT.reviews(spark, data_dir))
+    return E.first_last_trend(PT.reviews(spark, data_dir, FACTS))
 
 
 # ---------------------------------------------------------------- data quality
@@ -292,13 +313,21 @@ def outliers_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.cohort_deltas(PT.patients(spark, data_dir), PT.reviews(spark, data_dir))
+    return B.cohort_deltas(PT.patients(spark, data_dir), PT.reviews(spark, data_dir, FACTS))
 
 
 def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.visits_by_month(PT.visits(spark, data_dir))
 
 
+def visits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.visits_by_year(PT.visits(spark, data_dir))
+
+
+def mean_visits_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.mean_visits_by_treatment(PT.patients(spark, data_dir))
+
+
 def review_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.review_breakdowns(PT.reviews(spark, data_dir, ["label", "rating"]))
 
@@ -313,7 +342,7 @@ def top_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = PT.reviews(spark, data_dir)
+    reviews = PT.reviews(spark, data_dir, FACTS)
     return B.overview_kpis(PT.patients(spark, data_dir), PT.visits(spark, data_dir), reviews,
                            D.daily_bursts(reviews), M.classify_severity(reviews))
 
@@ -327,11 +356,11 @@ def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropout_vs_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.dropout_vs_complaints(PT.patients(spark, data_dir), PT.reviews(spark, data_dir))
+    return B.dropout_vs_complaints(PT.patients(spark, data_dir), PT.reviews(spark, data_dir, FACTS))
 
 
 def completion_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.completion_vs_sentiment(PT.visits(spark, data_dir), PT.reviews(spark, data_dir))
+    return B.completion_vs_sentiment(PT.visits(spark, data_dir), PT.reviews(spark, data_dir, FACTS))
 
 
 def patient_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +390,7 @@ def visits_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_rating_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.label_rating_chi_square(PT.reviews(spark, data_dir))
+    return S.label_rating_chi_square(PT.reviews(spark, data_dir, FACTS))
 
 
 def non_return_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,14 +402,16 @@ def relabel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = PT.reviews(spark, data_dir).select("review_id", F.col("label").alias("original_label"))
+    reviews = PT.reviews(spark, data_dir, FACTS).select("review_id", F.col("label").alias("original_label"))
     return S.label_agreement(PT.raw(spark, data_dir, "relabels").join(reviews, "review_id", "inner"))
 
 
 # ---------------------------------------------------------------- classification
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.stratified_split(PT.reviews(spark, data_dir))
+    # Only whether a text is there matters, so no text reaches the removal of repeated rows.
+    raw = PT.raw(spark, data_dir, "reviews").withColumn("review_text", F.when(F.col("review_text").isNotNull(), ""))
+    return G.stratified_split(ST.load_reviews(raw, ["label", "review_text"]))
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -403,7 +434,9 @@ def _classifier(spark: SparkSession, data_dir: str) -> G.ReviewClassifier:
     """The kept classifier of this folder's reviews, fitted now if none is kept yet."""
     try:
         return G.ReviewClassifier.load_latest(spark, _out(spark, "models", data_dir))
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         train, _ = _split_rows(spark, data_dir)
         return _fit_and_keep(spark, data_dir, train)
 
@@ -432,12 +465,18 @@ def prompt_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.prompt_predictions(normalize_responses(spark, data_dir), PT.reviews(spark, data_dir))
 
 
+def _scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``prompt_predictions`` for figures that need no text."""
+    reviews = PT.reviews(spark, data_dir, FACTS).withColumn("review_text", F.lit(None).cast("string"))
+    return G.prompt_predictions(normalize_responses(spark, data_dir), reviews)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.classification_report(prompt_predictions(spark, data_dir))
+    return G.classification_report(_scored_predictions(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.confusion_matrix(prompt_predictions(spark, data_dir))
+    return G.confusion_matrix(_scored_predictions(spark, data_dir))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,20 +488,20 @@ def misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def human_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.human_review_queue(prompt_predictions(spark, data_dir))
+    return G.human_review_queue(_scored_predictions(spark, data_dir))
 
 
 def confidence_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.confidence_tiers(prompt_predictions(spark, data_dir))
+    return G.confidence_tiers(_scored_predictions(spark, data_dir))
 
 
 def accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.accuracy_interval(prompt_predictions(spark, data_dir))
+    return S.accuracy_interval(_scored_predictions(spark, data_dir))
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = prompt_predictions(spark, data_dir).filter(F.col("model") == "v2")
-    ratings = PT.reviews(spark, data_dir).select("review_id", "rating")
+    preds = _scored_predictions(spark, data_dir).filter(F.col("model") == "v2")
+    ratings = PT.reviews(spark, data_dir, FACTS).select("review_id", "rating")
     return G.threshold_metrics(preds.join(ratings, "review_id", "left"))
 
 
@@ -482,7 +521,7 @@ def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving submissions into an append-only sink and return its rows."""
     base = _out(spark, "streams/scores", data_dir)
-    scored = H.stream_scores(_stream_source(spark, data_dir), PT.reviews(spark, data_dir), AS_OF)
+    scored = H.stream_scores(_stream_source(spark, data_dir), PT.reviews(spark, data_dir, FACTS), AS_OF)
     H.run_to_files(scored, f"{base}/sink", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/sink")
 
@@ -498,7 +537,7 @@ def stream_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed days of arriving submissions against the historical burst threshold.  The input
     table is bounded, so after the stream drains the days still open are closed in batch."""
     base = _out(spark, "streams/bursts", data_dir)
-    threshold = H.burst_threshold(PT.reviews(spark, data_dir))
+    threshold = H.burst_threshold(PT.reviews(spark, data_dir, FACTS))
     H.run_to_files(H.stream_bursts(_stream_source(spark, data_dir), threshold), f"{base}/sink", f"{base}/checkpoint")
     closing = f"{base}/closing-{uuid.uuid4().hex[:8]}"
     H.close_remaining_days(spark, PT.raw(spark, data_dir, "incoming_reviews"), f"{base}/sink", threshold, closing)

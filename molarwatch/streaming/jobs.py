@@ -15,6 +15,7 @@ file sinks' commit logs make each row appear once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,9 @@ def close_remaining_days(spark: SparkSession, batch_submissions: DataFrame, sink
     try:
         emitted = spark.read.parquet(sink)
         last = emitted.agg(F.max("day").alias("_last"))
-    except Exception:
+    except AnalysisException as missing:  # no day has closed yet
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         last = spark.createDataFrame([(None,)], "_last date")
     days = batch_submissions.dropDuplicates(["submission_id", "event_time"]).groupBy(
         F.to_date(F.window("event_time", "1 day").start).alias("day")).agg(F.count(F.lit(1)).alias("submissions"))
