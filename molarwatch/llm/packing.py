@@ -107,10 +107,14 @@ class SlotPlan:
         return self.sequences - n
 
     def fill(self, members: list[range], repeats: int) -> None:
-        """Open up to ``repeats`` sequences with one piece from each class of lengths in ``members``."""
+        """Open up to ``repeats`` sequences with one piece from each class of lengths in ``members``.
+
+        The last piece may be longer than its class, to use the room that the others leave of theirs."""
         while repeats > 0:
             want: dict[int, int] = {}
-            for sizes in members:
+            for k, sizes in enumerate(members, 1):
+                if k == len(members):
+                    sizes = range(sizes.start, self.length - sum(s * n for s, n in want.items()) + 1)
                 size = next((s for s in reversed(sizes) if self.left[s] > want.get(s, 0)), None)
                 if size is None:
                     return
