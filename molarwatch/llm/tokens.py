@@ -2,7 +2,7 @@
 
 The tokenizers supported here drop white space and never merge across it, so a text's ids are the
 ids of its words in order.  Each batch of texts is split at spaces and newlines, every distinct
-word is encoded once by the library, and the texts' ids are gathered from those with numpy.
+word is encoded once by the library, and the texts' ids are joined from those.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words gathered at once; bounds the memory of one step, not the length of a text.
-GATHER_WORDS = 1 << 20
+# Bounds the memory that a worker keeps between tasks, about 150 bytes a word.
+CACHED_WORDS = 700_000
 
 
 def default_tokenizer() -> str:
@@ -36,33 +36,72 @@ def vocabulary_size(path: str) -> int:
     return load_tokenizer(path).get_vocab_size(with_added_tokens=True)
 
 
+def _pieces_of(word: str) -> int:
+    """How many pieces the tokenizer cuts a plain word into before encoding: its letters, and the
+    punctuation after them.  0 if the word is of another kind."""
+    core = word.rstrip(".,;:!?")
+    plain = core and max(core) < "\u0250" and core.lower().isalpha()
+    return (1 + (core != word)) if plain else 0
+
+
+class WordIds:
+    """The ids of distinct words.  Up to ``CACHED_WORDS`` words stay known to later batches and tasks."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
+        self.is_end[ends] = True
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_plain(self, words: list[str], pieces: list[int]) -> list[bytes]:
+        """Encode words as running text, which costs less than one by one, and cut the ids again after
+        the pieces' last tokens."""
+        ids = np.fromiter(chain.from_iterable(self._encode([" ".join(words)])), np.uint32)
+        ends = np.flatnonzero(self.is_end[ids]) + 1
+        if len(ends) != sum(pieces):
+            return [np.array(x, np.uint32).tobytes() for x in self._encode(words)]
+        cuts, data = (4 * ends[np.cumsum(pieces) - 1]).tolist(), ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as unsigned 32-bit integers."""
+        found = [self.known.get(w) for w in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        pieces = [_pieces_of(words[i]) for i in new]
+        plain = [(i, n) for i, n in zip(new, pieces) if n]
+        for at in range(0, len(plain), 512):
+            part = plain[at:at + 512]
+            for (i, _), ids in zip(part, self._encode_plain([words[i] for i, _ in part], [n for _, n in part])):
+                found[i] = ids
+        other = [i for i, n in zip(new, pieces) if not n]
+        for at in range(0, len(other), 4096):
+            part = other[at:at + 4096]
+            for i, ids in zip(part, self._encode([words[i] for i in part])):
+                found[i] = np.array(ids, np.uint32).tobytes()
+        for i in new[:max(CACHED_WORDS - len(self.known), 0)]:
+            if len(words[i]) < 32:
+                self.known[words[i]] = found[i]
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
+
+
 def encode_texts(texts: pa.Array, path: str, end_id: int | None = None) -> Iterator[np.ndarray]:
     """The ids (uint32) of each text in turn, with ``end_id`` appended; null counts as empty."""
-    tokenizer = load_tokenizer(path)
     spaced = pc.replace_substring(pc.fill_null(texts, ""), pattern="\n", replacement=" ")
     words = pc.split_pattern(spaced, pattern=" ")
-    bounds = words.offsets.to_numpy()
     coded = words.flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    vocabulary = coded.dictionary.to_pylist()
-    lengths = np.empty(len(vocabulary), np.int64)
-    parts = []
-    for at in range(0, len(vocabulary), 20_000):
-        ids = [e.ids for e in tokenizer.encode_batch_fast(vocabulary[at:at + 20_000], add_special_tokens=False)]
-        lengths[at:at + len(ids)] = [len(x) for x in ids]
-        parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-    flat = np.concatenate(parts) if parts else np.empty(0, np.uint32)
-    starts = np.cumsum(lengths) - lengths
-    end = np.empty(0, np.uint32) if end_id is None else np.array([end_id], np.uint32)
-    row, base = 0, bounds[0] if len(bounds) else 0
-    while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + GATHER_WORDS, "right")) - 1)
-        mine = codes[bounds[row] - base:bounds[stop] - base]
-        sizes = lengths[mine]
-        after = np.cumsum(sizes)
-        total = int(after[-1]) if len(after) else 0
-        ids = flat[np.repeat(starts[mine] - after + sizes, sizes) + np.arange(total)]
-        edges = np.concatenate([[0], after])[bounds[row:stop + 1] - bounds[row]]
-        for a, b in zip(edges[:-1], edges[1:]):
-            yield np.concatenate([ids[a:b], end])
-        row = stop
+    encoded = word_ids(path).of(coded.dictionary.to_pylist())
+    bounds = words.offsets.to_numpy()
+    codes, base = coded.indices.to_numpy(), bounds[0] if len(bounds) else 0
+    end = b"" if end_id is None else np.array([end_id], np.uint32).tobytes()
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        ids = b"".join(map(encoded.__getitem__, codes[a - base:b - base].tolist()))
+        yield np.frombuffer(ids + end, np.uint32)
