@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from molarwatch.llm.common import stored
 
 BLOCK = 1024
+KEPT = 1 << 20  # answers that a task holds while it compares
 
 
 def nearest_in_sample(x: np.ndarray, k: int) -> np.ndarray:
@@ -127,8 +128,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Rows (``part``, ``vec_id``, ``v``) as blocks of one part each, of at most ``BLOCK`` vectors."""
+def best_of(found: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """The ``k`` best of each query among ``found`` (query ids, vector ids, scores)."""
+    query, vec, score = found
+    order = np.lexsort((vec, -score, query))
+    first = np.flatnonzero(np.diff(query[order], prepend=query[order][:1] - 1))
+    rank = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+    return [column[order[rank < k]] for column in found]
+
+
+def _blocks(rows: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Rows (``part``, ``vec_id``, ``v``) as blocks of one part each, of at most ``BLOCK`` vectors.
+
+    ``sizes`` says how many rows a part may have; a part of many blocks is cut by several tasks."""
     def cut(batches):
         for batch in batches:
             part, ids, v = batch["part"].to_numpy(), batch["vec_id"].to_numpy(), _matrix(batch["v"])
@@ -139,7 +151,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(part[at])], pa.int32()), pa.array([ids[at:end].tobytes()], pa.binary()),
                          pa.array([v[at:end].tobytes()], pa.binary())], ["part", "ids", "vs"])
-    spread = F.pmod(F.xxhash64("vec_id"), F.lit(16))
+    tasks = F.array(*[F.lit(int(n) // (8 * BLOCK) + 1) for n in sizes])
+    spread = F.pmod(F.xxhash64("vec_id"), tasks[F.col("part")])
     return rows.repartition("part", spread).sortWithinPartitions("part").mapInArrow(cut, "part int, ids binary, vs binary")
 
 
@@ -151,11 +164,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     the smaller ``vec_id``; a query's own ``vec_id`` is no answer to it.  The partition is learned on
     at most ``max_sample`` vectors; there are about as many parts as keep each near ``part_size``
     vectors.  A query visits as many of its likeliest parts as met the share ``recall`` of neighbours
-    on an eighth of the sample kept out of learning, and more until they hold ``k + 1`` vectors.  Vectors without a direction take no part; empty tables give an empty result."""
+    on an eighth of the sample kept out of learning, and more until they hold ``k + 1`` vectors.
+
+    Vectors without a direction take no part, repeated rows count once, and of rows that share only
+    their id the smallest vector asks.  Empty tables give an empty result."""
     rows = stored(usable_vectors(vectors))
     # Equal vectors tie, so only the smallest ids among them can be in an answer.
-    rank = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
-    distinct = stored(rows.withColumn("_copy", rank).filter(F.col("_copy") <= k + 1).drop("_copy"))
+    rank = F.dense_rank().over(Window.partitionBy("v").orderBy("vec_id"))
+    distinct = stored(rows.withColumn("_copy", rank).filter(F.col("_copy") <= k + 1).select("vec_id", "v").distinct())
     count = distinct.count()
     sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toPandas()["v"]
     parts = 1 << max(0, min(round(np.log2(max(count, 1) / part_size)), max_parts.bit_length() - 1))
@@ -189,11 +205,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
             yield pa.RecordBatch.from_arrays([pa.array(order[row, col].astype(np.int32)), batch["vec_id"].take(pa.array(row)),
                                               batch["v"].take(pa.array(row))], ["part", "vec_id", "v"])
 
-    asked = rows.join(queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
-    pairs = _blocks(indexed).join(_blocks(asked.mapInArrow(routed, schema)).select(
+    asked = stored(rows.join(queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
+                   .groupBy("vec_id").agg(F.min("v").alias("v")))
+    visits = np.full(parts, asked.count())  # at most
+    pairs = _blocks(indexed, sizes).join(_blocks(asked.mapInArrow(routed, schema), visits).select(
         "part", F.col("ids").alias("q_ids"), F.col("vs").alias("q_vs")), "part")
 
     def compared(batches):
+        # A task keeps each query's best over all its blocks, and passes on what it has when that is much.
+        best, waiting, n = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)], [], 0
+
+        def merged():
+            return best_of([np.concatenate(c) for c in zip(best, *waiting)], k)
+
         for batch in batches:
             for ids, vs, q_ids, q_vs in zip(*(batch[c].to_pylist() for c in ("ids", "vs", "q_ids", "q_vs"))):
                 ids, q_ids = np.frombuffer(ids, np.int64), np.frombuffer(q_ids, np.int64)
@@ -205,7 +229,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
                 # A product's last bits depend on its place in the matrix; near ties are measured alike.
                 a, b = np.nonzero((near >= least[:, None] - 1e-12) & (near > -2))
                 exact = (q[a] * x[b]).sum(axis=1) / (q_norm[a] * x_norm[b])
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[a]), pa.array(ids[b]), pa.array(exact)], ["query_id", "vec_id", "score"])
+                waiting.append([q_ids[a], ids[b], exact])
+                n += len(a)
+                if n > KEPT:
+                    best, waiting, n = merged(), [], 0
+                    if len(best[0]) > KEPT:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["query_id", "vec_id", "score"])
+                        best = [c[:0] for c in best]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged()], ["query_id", "vec_id", "score"])
 
     found = pairs.mapInArrow(compared, "query_id long, vec_id long, score double")
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
