@@ -98,17 +98,23 @@ QUEUE_COLUMNS = [
 ]
 
 
+URGENT = ("Critical", "High")
+
+
 def moderation_queue(reviews: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, urgent_only: bool = False) -> DataFrame:
     """Every review scored and numbered as one queue, worst first.
 
     Order: severity order, rating ascending, score descending (nulls last in both), review_id.
+    Urgent rows come first, so with ``urgent_only`` they alone are sorted and keep their positions.
     """
     scored = (
         risk_score(reviews, as_of, policy)
         .withColumn("_order", L.severity_order("severity", policy))
         .select(*[c for c in QUEUE_COLUMNS if c not in ("queue_position", "case_id")], "_order")
     )
+    if urgent_only:
+        scored = case_queue(scored)
     order = [F.col("_order").asc(), F.col("rating").asc_nulls_last(),
              F.col("risk_score").desc_nulls_last(), F.col("review_id").asc()]
     numbered = positions(scored, order, name="queue_position", partitions=partitions)
@@ -117,9 +123,9 @@ def moderation_queue(reviews: DataFrame, as_of, policy: Policy = DEFAULT_POLICY,
     ).select(*QUEUE_COLUMNS)
 
 
-def case_queue(queue: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def case_queue(queue: DataFrame) -> DataFrame:
     """The Critical and High rows of the queue, keeping their positions in the full queue."""
-    return queue.filter(F.col("severity").isin("Critical", "High"))
+    return queue.filter(F.col("severity").isin(*URGENT))
 
 
 def moderation_metrics(queue: DataFrame) -> DataFrame:
@@ -414,23 +420,26 @@ def complaint_rating_tiers(reviews: DataFrame, policy: Policy = DEFAULT_POLICY)
     return per.withColumn("band", F.when(m < 2, "HIGH RISK").when(m < 3, "MODERATE").otherwise("STABLE"))
 
 
-def appeal_status(queue: DataFrame, appeals: DataFrame) -> DataFrame:
-    """Eligibility, appeal status and outcome of every queued review.
+def with_appeals(reviews: DataFrame, appeals: DataFrame) -> DataFrame:
+    """Add the appeal ``status`` and ``outcome`` of each review (``review_id``, ``severity``).
 
     Appeals count once per appeal_id; a review's outcome is that of its latest appeal (by date,
     then appeal_id).  Appeals on ineligible reviews are ignored.
     """
     latest = appeals.distinct().groupBy("review_id").agg(
         F.max_by("outcome", F.struct("appeal_date", "appeal_id")).alias("_outcome"))
-    df = queue.join(latest, "review_id", "left")
-    eligible = F.col("severity").isin("Critical", "High")
+    eligible = F.col("severity").isin(*URGENT)
     status = (F.when(~eligible, "Not Eligible")
               .when(F.col("_outcome").isNotNull(), "Appealed").otherwise("Not Appealed"))
-    return df.select(
-        "case_id", "review_id", "reviewer_name", "review_date", "severity", "priority", "risk_score",
-        status.alias("status"),
-        F.when(status == "Appealed", F.col("_outcome")).otherwise(F.lit("N/A")).alias("outcome"),
-    )
+    outcome = F.when(F.col("status") == "Appealed", F.col("_outcome")).otherwise(F.lit("N/A"))
+    return (reviews.join(latest, "review_id", "left").withColumn("status", status)
+            .withColumn("outcome", outcome).drop("_outcome"))
+
+
+def appeal_status(queue: DataFrame, appeals: DataFrame) -> DataFrame:
+    """Eligibility, appeal status and outcome of every queued review."""
+    return with_appeals(queue, appeals).select(
+        "case_id", "review_id", "reviewer_name", "review_date", "severity", "priority", "risk_score", "status", "outcome")
 
 
 def appeal_audit_sample(status: DataFrame, reviews: DataFrame, share: float = 0.15, seed: int = 42) -> DataFrame:

@@ -83,7 +83,7 @@ def moderation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.case_queue(_queue(spark, data_dir))
+    return M.moderation_queue(PT.reviews(spark, data_dir, FACTS), AS_OF, urgent_only=True)
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,8 @@ def appeal_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appeal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.appeal_summary(appeal_status(spark, data_dir))
+    reviews = M.classify_severity(PT.reviews(spark, data_dir, ["review_id", "label", "rating"]))
+    return M.appeal_summary(M.with_appeals(reviews, PT.raw(spark, data_dir, "appeals")))
 
 
 def appeal_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,7 @@ def test_case_queue_keeps_full_queue_positions(reviews):
     others = queue.filter(~F.col("severity").isin("Critical", "High")).collect()
     assert {r.severity for r in cases} <= {"Critical", "High"}
     assert max(r.queue_position for r in cases) < min(r.queue_position for r in others)
+    assert set(M.moderation_queue(reviews, AS_OF, partitions=3, urgent_only=True).collect()) == set(cases)
 
 
 def test_moderation_metrics_counts(reviews):
