@@ -538,7 +538,7 @@ def stream_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed days of arriving submissions against the historical burst threshold.  The input
     table is bounded, so after the stream drains the days still open are closed in batch."""
     base = _out(spark, "streams/bursts", data_dir)
-    threshold = H.burst_threshold(PT.reviews(spark, data_dir, FACTS))
+    threshold = H.burst_threshold(PT.reviews(spark, data_dir, ["review_date"]))
     H.run_to_files(H.stream_bursts(_stream_source(spark, data_dir), threshold), f"{base}/sink", f"{base}/checkpoint")
     closing = f"{base}/closing-{uuid.uuid4().hex[:8]}"
     H.close_remaining_days(spark, PT.raw(spark, data_dir, "incoming_reviews"), f"{base}/sink", threshold, closing)

@@ -8,7 +8,8 @@
 
 Redeliveries are identical rows, so de-duplication keys on (submission_id, received_at) under a
 watermark on ``received_at``: the state for a submission is dropped once the watermark passes,
-which bounds it however long the stream runs.  Every ``run_*`` function processes what is
+which bounds it however long the stream runs.  What a stream takes from stored reviews is computed
+once before it starts, so no micro-batch scans them.  Every ``run_*`` function processes what is
 available and stops; rerunning it with the same checkpoint continues where it left off, and the
 file sinks' commit logs make each row appear once.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from molarwatch.functions import labels as L
 from molarwatch.operators.moderation import reject_reason, reviewer_history, score_submissions, INCOMING_COLUMNS
 from molarwatch.policy import DEFAULT_POLICY, Policy
+from molarwatch.session import work_dir
 
 
 def read_submissions(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,11 +39,17 @@ def deduplicated(stream: DataFrame, delay: str = "1 day") -> DataFrame:
     return stream.withWatermark("received_at", delay).dropDuplicates(["submission_id", "received_at"])
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder now, so that micro-batches only read it."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def stream_scores(stream: DataFrame, history_reviews: DataFrame, as_of, delay: str = "1 day",
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Scored submissions, rejected ones kept with their reason; a stream-static left join."""
-    hist = reviewer_history(history_reviews, policy).select(
-        "reviewer_name", F.col("repeat_low_rater").alias("_hist_repeat"))
+    hist = computed_once(reviewer_history(history_reviews, policy).select(
+        "reviewer_name", F.col("repeat_low_rater").alias("_hist_repeat")))
     subs = deduplicated(stream, delay).withColumn("reject_reason", reject_reason(policy))
     return score_submissions(subs, hist, as_of, policy).select(*INCOMING_COLUMNS)
 
@@ -57,10 +65,10 @@ def stream_risk_counts(stream: DataFrame, delay: str = "1 day", policy: Policy =
 
 
 def burst_threshold(history_reviews: DataFrame, sigma: float = 2.0) -> DataFrame:
-    """One row: mean + sigma x sample sd of daily review counts over days with reviews."""
+    """One row, computed now: mean + sigma x sample sd of daily review counts over days with reviews."""
     daily = history_reviews.filter(F.col("review_date").isNotNull()).groupBy("review_date").agg(
         F.count(F.lit(1)).alias("_n"))
-    return daily.agg((F.avg("_n") + F.lit(sigma) * F.stddev_samp("_n")).alias("threshold"))
+    return computed_once(daily.agg((F.avg("_n") + F.lit(sigma) * F.stddev_samp("_n")).alias("threshold")))
 
 
 def daily_submissions(subs: DataFrame, lateness: str = "3 days") -> DataFrame:

@@ -65,3 +65,33 @@ def test_stream_risk_counts_equal_batch(spark):
         level = {"Treatment": "High Risk", "Staff": "Needs Review", "Positive": "Safe", "Neutral": "Safe"}.get(r.label, "Unknown")
         expected[level] = expected.get(level, 0) + 1
     assert got == expected
+
+
+def test_stream_bursts_emit_each_day_once_across_a_restart(spark):
+    per_day = [1, 1, 5, 1, 2, 1, 1, 1, 3, 1]
+    rows = [(100 * d + i, dt.datetime(2025, 7, 1 + d, 10)) for d, n in enumerate(per_day) for i in range(n)]
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    schema = "submission_id bigint, event_time timestamp"
+    threshold = spark.createDataFrame([(2.0,)], "threshold double")
+
+    def deliver(part, delivered):
+        spark.createDataFrame(delivered, schema).coalesce(1).write.parquet(f"{work}/in/part={part}")
+        stream = H.read_submissions(spark, f"{work}/in/part=*", schema, max_files_per_trigger=1)
+        H.run_to_files(H.stream_bursts(stream, threshold), f"{work}/sink", f"{work}/ckpt")
+
+    deliver(0, rows[:10])
+    deliver(1, rows[8:])  # two rows are delivered again after the restart
+    closed = spark.read.parquet(f"{work}/sink")
+    assert 0 < closed.count() < 10
+    H.close_remaining_days(spark, spark.createDataFrame(rows, schema), f"{work}/sink", threshold, f"{work}/closing")
+    got = sorted((r.day.day, r.submissions, r.burst) for r in closed.union(spark.read.parquet(f"{work}/closing")).collect())
+    assert got == [(d + 1, n, n > 2) for d, n in enumerate(per_day)]
+
+
+def test_micro_batches_do_not_scan_stored_reviews(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    _history(spark).write.parquet(f"{work}/reviews")
+    history = spark.read.parquet(f"{work}/reviews")
+    stream = H.stream_scores(_stream(spark, _submissions(spark)), history, AS_OF)
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert "LogicalRDD" in plan and "reviewer_reviews" not in plan
