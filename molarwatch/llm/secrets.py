@@ -2,8 +2,10 @@
 
 Three patterns find assigned secrets, access key ids and long hexadecimal strings.  Beyond them, the
 value after any credential word is judged by how many guesses an informed attacker needs: the
-cheapest way to cut it into common words, dates, repeated characters, keyboard walks and stretches
-to be tried character by character.  Values such as "changeme" or "12345678" stay below the limit.
+cheapest way to cut it into common words, dates, repeated characters, keyboard walks, readable text
+and stretches to be tried character by character.  Every character of such a stretch may be any of the
+stretch's kinds, so short values of mixed characters are costly too.  Values such as "changeme" or
+"12345678" stay below the limit.
 """
 
 from __future__ import annotations
@@ -43,6 +45,23 @@ KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d)")
 DATE_COST = log10(365 * 120)
 
+# Characters that a stretch may be made of, and how many there are to try for each.
+ALPHABETS = tuple((re.compile(kinds, re.A), log10(size)) for kinds, size in (
+    ("[0-9]", 10), ("[a-z]", 26), ("[A-Z]", 26), ("[0-9A-Za-z]", 62), (r"[\s\S]", 95)))
+# Letters, each followed by those that often come next to it in English words.
+LETTER_PAIRS = {run[0] + after for run in """
+abcdfgiklmnprstuvwxy baceijloprsuy cacehiklortu dadegilorsuy eabcdefghilmnopqrstvwxy faefilortuy
+gaeghilnorsu haeiorty iabcdefgklmnoprstvxz jeu keins ladefilostuvy mabeimopsu nacdefghiklmnopstuvy
+oabcdefgiklmnoprstuvwy padehiloprstuy qu rabcdefgiklmnoprstuvwy sacefhiklmopstuy tacdehiloprstuwy
+uabcdegilmnoprst vaeio waehilnors xaceipt yeinoprstw zaei
+""".split() for after in run[1:]}
+# Words with the figures and punctuation around them, figures in groups, placeholders, other scripts.
+# A loose run of punctuation is none of them; it is matched to be passed over at once.
+READABLE = re.compile(r"""
+    [-_.,:;/()\[\]{}=]*+ (?P<word>[A-Z][a-z]{2,}|[a-z]{3,}|[A-Z]{3,}) [0-9]* [-_.,:;/()\[\]{}=]*
+    | (?<![0-9])[0-9]++(?:[-.,:/][0-9]++)+ | \$?\{{1,2}\w{1,64}\}{1,2} | &\w{1,32}; | [^\x00-\x7F]+
+    | (?P<loose>[-_.,:;/()\[\]{}=]+)""", re.A | re.X)
+
 
 def _neighbours() -> dict[str, set[str]]:
     """Keys beside each key, in its row and the rows above and below."""
@@ -50,6 +69,17 @@ def _neighbours() -> dict[str, set[str]]:
     return {a: {b for b, (r2, c2) in at.items() if b != a and abs(r - r2) <= 1 and abs(c - c2) <= 1} for a, (r, c) in at.items()}
 
 
+def readable(value: str) -> list[bool]:
+    """Whether each character is part of readable text: a word need not be known, but at least four in
+    five of its letter pairs are usual ones."""
+    marks = [False] * len(value)
+    for m in READABLE.finditer(value):
+        word = (m["word"] or "").lower()
+        if not m["loose"] and 5 * sum(a + b in LETTER_PAIRS for a, b in zip(word, word[1:])) >= 4 * (len(word) - 1):
+            marks[m.start():m.end()] = [True] * (m.end() - m.start())
+    return marks
+
+
 class GuessCost:
     """The decimal logarithm of the guesses needed for a value.  ``words`` are ranked, common first."""
 
@@ -80,18 +110,24 @@ class GuessCost:
                 yield end, log10(keys) + turns
 
     def __call__(self, value: str) -> float:
-        """The cheapest segmentation, one guessed character costing a factor of ten."""
-        cost = [0.0] + [float("inf")] * len(value)
-        skip_until = 0
-        for at in range(len(value)):
-            cost[at + 1] = min(cost[at + 1], cost[at] + 1)
+        """The cheapest segmentation.  A character of readable text costs a factor of ten, one of a
+        stretch to be tried as many as the smallest alphabet that holds the whole stretch."""
+        never = float("inf")
+        known = [0.0] + [never] * len(value)  # cheapest ways to each place that end in a guessable span
+        tried = [never] * len(ALPHABETS)  # and those that end within a stretch of each alphabet
+        skip_until, plain = 0, readable(value)
+        for at, char in enumerate(value):
+            cost = min(known[at], *tried)
+            if plain[at]:
+                known[at + 1] = min(known[at + 1], cost + 1)
+            tried = [min(t, known[at]) + each if kinds.match(char) else never for t, (kinds, each) in zip(tried, ALPHABETS)]
             if at < skip_until:
                 continue
             for end, extra in self.spans(value, at):
-                cost[end] = min(cost[end], cost[at] + extra)
+                known[end] = min(known[end], cost + extra)
                 if end - at > 64:  # a long run is one span; its own suffixes cannot be cheaper
                     skip_until = end
-        return cost[-1]
+        return min(known[-1], *tried)
 
 
 def find_secrets(text: str, cost: GuessCost, min_guesses: float = 10.0) -> list[tuple[str, int, int]]:
