@@ -32,6 +32,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``number, row``: every row of ``docs`` whole, under a number of its own that is stored with it."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared work folder that no other run uses."""
     return f"{work_dir(spark)}/{name}-{os.urandom(8).hex()}"

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import stored, texts_of
+from molarwatch.llm.common import numbered, stored, texts_of
 from molarwatch.llm.components import connected_components
 
 HASH_SEED = 42
@@ -165,8 +165,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, shard_
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
-
-    All columns are kept.  Rows that share a ``doc_id`` stay or go together; rows without one stay."""
-    others = near_duplicates(docs, shingle, distance).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    All columns are kept.  Rows are told apart by a number of their own, so exactly one row of a group
+    stays even if ids repeat or are missing; a row without an id stays only if no other has one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), shingle, distance)
+    place = F.struct(F.col("row.doc_id").isNull().alias("last"), F.col("row.doc_id").alias("id"), F.col("number").alias("number"))
+    stay = (rows.select("number", place.alias("place")).join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+            .groupBy("component_id").agg(F.min("place").alias("first")).select("first.number"))
+    return rows.join(stay, "number", "left_semi").select("row.*")
