@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import WORD, stored
+from molarwatch.llm.common import WORD, numbered, stored
 from molarwatch.operators.numbering import positions
 
 GOLDEN = (5 ** 0.5 - 1) / 2
@@ -61,23 +61,24 @@ def running_starts(df: DataFrame, group: str, order: list[Column], value: str, n
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3, block_words: int = 8192,
-                seed: int = 7) -> tuple[DataFrame, DataFrame]:
+                seed: int = 7, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The mixture of ``docs`` (``doc_id``, ``text``, ``source``) and the sizes behind it.
 
     Returns (draws, sized).  A row of ``draws`` is the part of a document that one slot takes:
     ``slot, source_no, row_id, doc_id, first_word, words``; ordered by ``slot`` they are the mixture.
-    ``sized`` has a row per document: ``row_id, doc_id, source_no, size, source_size, target``.
+    ``sized`` has a row per document: ``row_id, doc_id, source_no, size, source_size, target``, and
+    the columns of ``docs`` named in ``keep``.
 
     A source takes its target, rounded down to whole words, so no document is taken more than
     ``passes`` times.  Null texts have no words and are never drawn; a null source is a source of
     its own.  Repeated rows are documents of their own, told apart by ``row_id``.  The result
     depends on the rows and ``seed`` alone, not on partitioning."""
     counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *keep)
     counted = stored(counted)
     targets = source_targets(counted.groupBy("source").agg(F.sum("size").alias("source_size")), list(weights), passes)
-    numbered = stored(targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
-    known = counted.join(numbered.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("source", "_s")
+    by_number = stored(targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))))
+    known = counted.join(by_number.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("source", "_s")
     shuffled = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
     sized = stored(running_starts(known, "source_no", shuffled, "size", "_at")
                    .withColumn("row_id", F.monotonically_increasing_id()))
@@ -94,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: i
              .withColumn("_b", F.least("_to", (F.col("_block") + 1) * width))
              .select("source_no", "_block", "row_id", "doc_id", (F.col("_a") - F.col("_from")).alias("first_word"),
                      (F.col("_b") - F.col("_a")).alias("words")))
-    return parts.join(block_slots(numbered, block_words), ["source_no", "_block"], "left").select(
+    return parts.join(block_slots(by_number, block_words), ["source_no", "_block"], "left").select(
         F.coalesce("slot", F.lit(2 ** 62) + F.col("_block")).alias("slot"), "source_no", "row_id", "doc_id", "first_word", "words"), sized
 
 
@@ -120,11 +121,10 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passe
     """``docs`` as the mixture takes them: each document as often as its words are drawn, rounded to
     whole documents, so up to ``passes`` times or not at all.
 
-    All columns are kept.  Rows that share a ``doc_id``, or have none, are drawn alike."""
-    draws, sized = mix_sources(docs, weights, passes)
+    All columns are kept.  Each row is drawn by itself, whether or not it has an id of its own."""
+    rows = numbered(docs)
+    draws, sized = mix_sources(rows.select("row.doc_id", "row.text", "row.source", "number"), weights, passes, keep=("number",))
     taken = draws.groupBy("row_id").agg(F.sum("words").alias("taken"))
-    copies = (sized.join(taken, "row_id").groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")).filter("_copies > 0"))
-    rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"))
-    return (rows.join(copies, F.col("_doc").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_row.*"))
+    copies = sized.join(taken, "row_id").select("number", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    return (rows.join(copies.filter("copies > 0"), "number")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
