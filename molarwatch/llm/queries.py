@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molarwatch.llm import (licences, mixing, neighbours, packing, quality_model, quality_rules, repeats, secrets,
-                            simhash, token_store)
+from molarwatch.llm import (divergence, licences, mixing, neighbours, packing, quality_model, quality_rules, repeats, runs,
+                            secrets, simhash, token_store)
 from molarwatch.llm.common import documents, labels, new_folder
 
 
@@ -80,3 +80,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that also start earlier."""
     return repeats.cut_repeats(documents(spark, data_dir), 100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between all sources of each language, and the ten terms that mark each source."""
+    return divergence.source_divergence(documents(spark, data_dir))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its most repeated one, and checksums of all runs
+    and of the text without their repeats."""
+    def more_repeated(best: Column, run: Column) -> Column:
+        # length / period compared exactly; an earlier run stays on a tie
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    best = F.reduce("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), more_repeated)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = runs.periodic_runs(docs).withColumn("best", best)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                        F.sha2("collapsed", 256).alias("collapsed_sha256"))
