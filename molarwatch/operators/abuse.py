@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from molarwatch.functions import labels as L
 from molarwatch.functions.numeric import count_if, div, pct, round_even, round_up
 from molarwatch.functions.text import normalise_text, preview
+from molarwatch.operators.moderation import URGENT, classify_severity, join_accounts, reject_reason
 from molarwatch.policy import DEFAULT_POLICY, Policy
 from molarwatch.session import work_dir
 
@@ -217,6 +218,46 @@ def account_risk(reviews: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return out.withColumn("action", enforcement_action(F.col("score")))
 
 
+# What becomes of an accepted submission, by its account's action; a warning restricts nothing.
+ROUTES = {"Suspended": "Blocked", "Restricted": "Manual Review"}
+
+
+def route_submissions(incoming: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each distinct submission with its ``reject_reason``, its account's ``action`` and the ``decision``:
+    Rejected, Blocked, Manual Review or Published.
+
+    ``accounts`` is a stored ``account_risk`` table.  Names must match it exactly; a name that it lacks
+    has the action None.  Submissions never count against their own account."""
+    subs = incoming.distinct().withColumn("reject_reason", reject_reason(policy))
+    known = join_accounts(subs, accounts.select("reviewer_name", "reviews", "action"), "reviews", "submission_id").drop("reviews")
+    decision = F.when(F.col("reject_reason").isNotNull(), "Rejected")
+    for action, route in ROUTES.items():
+        decision = decision.when(F.col("action") == action, route)
+    return known.withColumn("action", F.coalesce("action", F.lit("None"))).withColumn("decision", decision.otherwise("Published"))
+
+
+def burst_incidents(reviews: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per burst day: its figures, and how far other signals back up the alarm.
+
+    ``accounts`` and ``restricted_accounts`` count the names that posted that day, ``copied`` the reviews
+    whose text another review shares, ``cases`` those of Critical or High severity.  Burst days are
+    bounded by the calendar and broadcast, so only their reviews are joined with the other reports."""
+    days = daily_bursts(reviews, policy=policy).filter("burst").select(
+        "day", "reviews", "baseline", "complaint_pct", "top_label", (F.col("static_burst") & F.col("rolling_burst")).alias("both_methods"),
+        (F.col("complaint_pct") > 50).alias("complaint_heavy"))
+    posted = classify_severity(reviews, policy).join(F.broadcast(days.select(F.col("day").alias("review_date"))), "review_date", "left_semi")
+    copies = exact_duplicates(reviews).select("review_id", F.lit(1).alias("_copied"))
+    texts = posted.join(copies, "review_id", "left").groupBy(F.col("review_date").alias("day")).agg(
+        F.count("_copied").alias("copied"), count_if(F.col("severity").isin(*URGENT)).alias("cases"))
+    restricted = account_risk(reviews, policy).filter(F.col("action").isin(*ROUTES)).select("reviewer_name", F.lit(1).alias("_restricted"))
+    names = _named(posted).select(F.col("review_date").alias("day"), "reviewer_name").distinct()
+    names = names.join(restricted, "reviewer_name", "left").groupBy("day").agg(
+        F.count("*").alias("accounts"), F.count("_restricted").alias("restricted_accounts"))
+    counts = ("accounts", "restricted_accounts", "copied", "cases")
+    return days.join(names, "day", "left").join(texts, "day", "left").select(
+        *days.columns, *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))
+
+
 def account_actions(accounts: DataFrame) -> DataFrame:
     """Number of accounts per enforcement action of ``account_risk``, actions without any included."""
     actions = accounts.sparkSession.createDataFrame([("None",), *((name,) for name, _ in ACTIONS)], "action string")

@@ -20,7 +20,9 @@ import pandas as pd
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, RegexTokenizer,
                                 StopWordsRemover)
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,8 +106,10 @@ def fit_tfidf(train: DataFrame, max_terms: int = 5000, stop_words: Sequence[str]
     stop = list(english_stop_words() if stop_words is None else stop_words)
     docs = with_terms(train.select("review_id", "review_text"), stop).select("review_id", "_t")
     n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
-    exploded = docs.select("review_id", F.explode("_t").alias("term"))
-    stats = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("_tf"), F.countDistinct("review_id").alias("_df"))
+    # Occurrences and, once per review, documents: both add up within tasks before the shuffle.
+    used = F.concat(F.transform("_t", lambda t: F.struct(t.alias("term"), F.lit(1).alias("tf"), F.lit(0).alias("df"))),
+                    F.transform(F.array_distinct("_t"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("tf"), F.lit(1).alias("df"))))
+    stats = docs.select(F.inline(used)).groupBy("term").agg(F.sum("tf").alias("_tf"), F.sum("df").alias("_df"))
     top = stats.orderBy(F.col("_tf").desc(), F.col("term").asc()).limit(max_terms)
     top = top.crossJoin(n_docs).select(
         "term", "_tf", (F.log((F.lit(1.0) + F.col("_n")) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)).alias("idf"))
@@ -205,6 +209,32 @@ def classify_reviews(model: ReviewClassifier, test: DataFrame) -> DataFrame:
     return model.predict(test).select("review_id", "label", "prediction")
 
 
+def _certainty(probabilities: str = "_prob") -> Column:
+    """Log-odds of the likeliest label, in steps of a twentieth from -3 to 12 so that a table of all
+    its values stays small."""
+    p = F.array_max(vector_to_array(probabilities))
+    return F.round(F.greatest(F.least(F.log(p / F.greatest(1 - p, F.lit(1e-9))), F.lit(12.0)), F.lit(-3.0)) * 20) / 20
+
+
+def fit_calibration(model: ReviewClassifier, rows: DataFrame) -> IsotonicRegressionModel:
+    """How often ``model`` is right at each certainty, learned from labelled ``rows`` it was not fitted on.
+
+    Right and wrong predictions are counted per certainty first, so the regression sees a few hundred
+    weighted points however many rows there are.  One right and one wrong prediction are added at
+    the scale's ends, so that no confidence is a flat 0 or 1."""
+    seen = model.predict(rows).select(_certainty().alias("certainty"), (F.col("prediction") == F.col("label")).cast("double").alias("right"))
+    ends = rows.sparkSession.createDataFrame([(12.0, 1.0, 1.0), (-3.0, 0.0, 1.0)], "certainty double, right double, weight double")
+    points = seen.groupBy("certainty", "right").agg(F.count(F.lit(1)).cast("double").alias("weight")).unionByName(ends)
+    return IsotonicRegression(featuresCol="certainty", labelCol="right", weightCol="weight", predictionCol="confidence").fit(points)
+
+
+def confident_labels(model: ReviewClassifier, calibration: IsotonicRegressionModel, reviews: DataFrame) -> DataFrame:
+    """Stored and predicted label of each review with the estimated probability that it is right.
+    Both depend on the text alone."""
+    judged = model.predict(reviews).select("review_id", "label", "prediction", _certainty().alias("certainty"))
+    return calibration.transform(judged).select("review_id", "label", "prediction", F.least(F.greatest("confidence", F.lit(0.0)), F.lit(1.0)).alias("confidence"))
+
+
 def top_terms(model: ReviewClassifier, spark: SparkSession, k: int = 8) -> DataFrame:
     """Per label, the k terms with the largest coefficients [4]."""
     coef = model.model.coefficientMatrix.toArray()

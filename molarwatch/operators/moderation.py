@@ -61,6 +61,25 @@ def with_history(reviews: DataFrame, history: DataFrame) -> DataFrame:
     return reviews.join(history, "reviewer_name", "left")
 
 
+def join_accounts(rows: DataFrame, accounts: DataFrame, size: str, row_key: str, share: int = 1000) -> DataFrame:
+    """Left join of ``rows`` with a table of accounts on ``reviewer_name``, whoever wrote most rows.
+
+    Accounts whose ``size`` is over 1/``share`` of the total are fewer than ``share``, so they are
+    broadcast.  Only rows by other names are shuffled by name; the rest are spread by ``row_key``.
+    It needs no statistics of ``rows``, so a stream can use it.  ``accounts`` is read several times and
+    should be a stored table."""
+    values = [c for c in accounts.columns if c != "reviewer_name"]
+    total = accounts.agg(F.sum(size).alias("_all"))
+    large = accounts.crossJoin(F.broadcast(total)).filter(F.col(size) * share > F.col("_all"))
+    large = large.select("reviewer_name", F.struct(*values).alias("_large"))
+    by_name = accounts.select(F.col("reviewer_name").alias("_key"), F.struct(*values).alias("_other"))
+    spread = F.concat(F.lit("\0"), F.col(row_key).cast("string"))
+    key = F.coalesce(F.when(F.col("_large").isNull(), F.col("reviewer_name")), spread)
+    joined = rows.join(F.broadcast(large), "reviewer_name", "left").withColumn("_key", key).join(by_name, "_key", "left")
+    found = F.coalesce("_large", "_other")
+    return joined.select(*rows.columns, *(found[c].alias(c) for c in values))
+
+
 def score_expr(weight: Column, rating: Column, recent: Column, repeat: Column,
                policy: Policy = DEFAULT_POLICY) -> Column:
     """weight x (6 - rating) x recency multiplier x repeat multiplier, unrounded."""

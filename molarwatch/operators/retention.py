@@ -479,6 +479,28 @@ def cohort_deltas(patients: DataFrame, reviews: DataFrame, sigma: float = 2.0) -
     return pa.crossJoin(ba)
 
 
+def retention_cohorts(visits: DataFrame) -> DataFrame:
+    """Patients of each first-visit month and how many of them came in every later month.
+
+    One row per cohort and month up to the latest month with any visit, months without visits
+    included.  A patient's months are folded into one set before the shuffle, so repeated rows and
+    several visits in a month count once, and no patient gets longer than the calendar."""
+    number = F.year("visit_date") * 12 + F.month("visit_date") - 1
+    months = visits.filter("patient_id is not null and visit_date is not null").groupBy("patient_id").agg(
+        F.collect_set(number).alias("_months"))
+    seen = months.select(F.array_min("_months").alias("_first"), F.explode("_months").alias("_month")) \
+        .groupBy("_first", "_month").agg(F.count(F.lit(1)).alias("active"))
+    latest = F.max(F.max("_month")).over(Window.partitionBy())
+    sizes = seen.groupBy("_first").agg(F.max(F.when(F.col("_month") == F.col("_first"), F.col("active"))).alias("patients"),
+                                       latest.alias("_latest"))
+    grid = sizes.select("_first", "patients", F.explode(F.sequence("_first", "_latest")).alias("_month"))
+    active = F.coalesce("active", F.lit(0))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("_first") / 12), F.col("_first") % 12 + 1)
+    return grid.join(seen, ["_first", "_month"], "left").select(
+        cohort.alias("cohort"), (F.col("_month") - F.col("_first")).cast("int").alias("months_since"), "patients",
+        active.alias("active"), pct(active, "patients").alias("active_pct"))
+
+
 def review_breakdowns(reviews: DataFrame) -> DataFrame:
     """Review count and unrounded mean rating by label and by rating."""
     by_label = reviews.groupBy(F.col("label").alias("value")).agg(

@@ -218,6 +218,20 @@ def duplicate_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.duplicate_figures(PT.reviews(spark, data_dir))
 
 
+def submission_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide on every incoming submission and write each decision's submissions to a folder of their own."""
+    accounts = f"{_out(spark, 'routing', data_dir)}/accounts"
+    write_table(D.account_risk(PT.reviews(spark, data_dir, FACTS)), accounts, replace=True)
+    routed = D.route_submissions(PT.raw(spark, data_dir, "incoming_reviews"), spark.read.parquet(accounts))
+    target = f"{_out(spark, 'routing', data_dir)}/submissions"
+    write_table(routed, target, partition_by=["decision"], replace=True)
+    return spark.read.schema(routed.schema).parquet(target).select("submission_id", "reject_reason", "action", "decision")
+
+
+def burst_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.burst_incidents(PT.reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- trends
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +331,10 @@ def cohort_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.cohort_deltas(PT.patients(spark, data_dir), PT.reviews(spark, data_dir, FACTS))
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.retention_cohorts(ST.typed_table(PT.raw(spark, data_dir, "visits"), "visits"))
+
+
 def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.visits_by_month(PT.visits(spark, data_dir))
 
@@ -454,6 +472,14 @@ def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.classify_reviews(_fit_and_keep(spark, data_dir, train), test)
 
 
+def calibrated_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label hold-out reviews with a confidence learned on a fifth of the training reviews."""
+    train, test = _split_rows(spark, data_dir)
+    aside = F.pmod(F.xxhash64("review_id", F.lit(42)), F.lit(5)) == 0
+    model = G.fit_review_classifier(train.filter(~aside))
+    return G.confident_labels(model, G.fit_calibration(model, train.filter(aside)), test)
+
+
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.top_terms(_classifier(spark, data_dir), spark)
 
