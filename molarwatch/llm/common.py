@@ -32,6 +32,26 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(df: DataFrame, size: int, key: str = "doc_id", rows: int | None = None) -> DataFrame:
+    """About ``size`` rows of ``df``, the same on every run: those whose ``key`` has a hash below a bound
+    that follows from the number of ``rows`` (counted here if not given).
+
+    Rows are chosen where they lie, so the result's size does not depend on the number of partitions.
+    It stays within a few hundredths of ``size``, unless many rows share a key; smaller tables are kept whole."""
+    rows = df.count() if rows is None else rows
+    if rows <= size:
+        return df
+    return df.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(size / rows * (1 << 30)))
+
+
+def small_batches(batches, size: int = 4 << 20):
+    """Arrow batches cut into slices of about ``size`` bytes, which bounds what a task makes of them at once."""
+    for batch in batches:
+        step = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``number, row``: every row of ``docs`` whole, under a number of its own that is stored with it."""
     return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))

@@ -95,15 +95,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: i
              .withColumn("_b", F.least("_to", (F.col("_block") + 1) * width))
              .select("source_no", "_block", "row_id", "doc_id", (F.col("_a") - F.col("_from")).alias("first_word"),
                      (F.col("_b") - F.col("_a")).alias("words")))
-    return parts.join(block_slots(by_number, block_words), ["source_no", "_block"], "left").select(
-        F.coalesce("slot", F.lit(2 ** 62) + F.col("_block")).alias("slot"), "source_no", "row_id", "doc_id", "first_word", "words"), sized
+    return parts.join(block_slots(by_number, block_words), ["source_no", "_block"]).select(
+        "slot", "source_no", "row_id", "doc_id", "first_word", "words"), sized
 
 
 def block_slots(targets: DataFrame, block_words: int) -> DataFrame:
-    """``source_no, _block, slot``: the place in the mixture of each block of a source's stream.
+    """``source_no, _block, slot``: the slots of the schedule, each with the block that its source draws.
 
-    The schedule has as many slots as there are blocks.  A source whose points fall a few short of
-    its blocks leaves its last ones without a slot; they close the mixture."""
+    A source's n-th slot draws its n-th block; a block without a slot is not drawn.  A source leaves the
+    schedule once it has reached its target.  The points have no gap as wide as two parts in their
+    number, so a schedule of three slots for each block has room for all that any source needs."""
     spark = targets.sparkSession
     blocks = F.ceil(F.floor("target") / block_words).cast("long")
     shares = targets.select("source_no", blocks.alias("_blocks")).filter("_blocks > 0")
@@ -112,9 +113,10 @@ def block_slots(targets: DataFrame, block_words: int) -> DataFrame:
     edges = shares.withColumn("_hi", F.sum("_blocks").over(upto) / F.lit(float(max(total, 1)))).withColumn(
         "_lo", F.col("_hi") - F.col("_blocks") / F.lit(float(max(total, 1))))
     turn = F.col("id").cast("double") * F.lit(GOLDEN)
-    slots = spark.range(total).select(F.col("id").alias("slot"), (turn - F.floor(turn)).alias("_point"))
-    placed = slots.join(F.broadcast(edges), (F.col("_point") >= F.col("_lo")) & (F.col("_point") < F.col("_hi"))).select("slot", "source_no")
-    return positions(placed, [F.col("slot").asc()], "_block", ["source_no"]).withColumn("_block", F.col("_block") - 1)
+    slots = spark.range(3 * total).select(F.col("id").alias("slot"), (turn - F.floor(turn)).alias("_point"))
+    placed = slots.join(F.broadcast(edges), (F.col("_point") >= F.col("_lo")) & (F.col("_point") < F.col("_hi"))).select("slot", "source_no", "_blocks")
+    drawn = positions(placed, [F.col("slot").asc()], "_block", ["source_no"]).withColumn("_block", F.col("_block") - 1)
+    return drawn.filter(F.col("_block") < F.col("_blocks")).drop("_blocks")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), passes: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import stored
+from molarwatch.llm.common import hashed_sample, stored
 
 BLOCK = 1024
 KEPT = 1 << 20  # answers that a task holds while it compares
@@ -162,7 +162,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
 
     Returns ``query_id, rank, vec_id, score``: nearest first by cosine in double precision, ties to
     the smaller ``vec_id``; a query's own ``vec_id`` is no answer to it.  The partition is learned on
-    at most ``max_sample`` vectors; there are about as many parts as keep each near ``part_size``
+    about ``max_sample`` vectors; there are about as many parts as keep each near ``part_size``
     vectors.  A query visits as many of its likeliest parts as met the share ``recall`` of neighbours
     on an eighth of the sample kept out of learning, and more until they hold ``k + 1`` vectors.
 
@@ -173,7 +173,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     rank = F.dense_rank().over(Window.partitionBy("v").orderBy("vec_id"))
     distinct = stored(rows.withColumn("_copy", rank).filter(F.col("_copy") <= k + 1).select("vec_id", "v").distinct())
     count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toPandas()["v"]
+    sample = hashed_sample(distinct, max_sample, "vec_id", count).withColumn("_at", F.xxhash64("vec_id")).toPandas()
+    sample = sample.sort_values(["_at", "vec_id"])["v"]
     parts = 1 << max(0, min(round(np.log2(max(count, 1) / part_size)), max_parts.bit_length() - 1))
     sample = np.array(sample.tolist(), float)
     aside = len(sample) // 8

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import stored, texts_of
+from molarwatch.llm.common import small_batches, stored, texts_of
 from molarwatch.llm.tokens import default_tokenizer, encode_texts
 from molarwatch.operators.numbering import positions
 
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, length: int, tokenizer: str | None = None, end
     tokenizer = tokenizer or default_tokenizer()
 
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode_texts(batch["text"], tokenizer, end_id)):
                 rows += [(doc_id, k, at, min(length, len(ids) - at), ids[at:at + length].astype("<u4").tobytes())

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import stored
+from molarwatch.llm.common import hashed_sample, stored
 from molarwatch.llm.text_stats import RATIOS, text_counts, with_ratios
 
 
@@ -93,7 +93,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 20_000)
     """``doc_id, held_out, score, predicted`` for every document of ``docs`` (``doc_id``, ``text``).
 
     ``labels`` has ``doc_id`` and ``quality``; only ``quality = 1`` is used.  A third of the documents,
-    by a checksum of their id, is held out of all fitting.  At most ``max_sample`` good and as many
+    by a checksum of their id, is held out of all fitting.  About ``max_sample`` good and as many
     unlabelled documents are fitted on, chosen by a hash of their id.  A null or empty text is scored
     as a text without words.  Without good or unlabelled examples every score is 0.5."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -102,7 +102,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_sample: int = 20_000)
     open_rows = counts.filter("not held_out")
 
     def sample(rows: DataFrame) -> np.ndarray:
-        return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample).select(*RATIOS).toPandas().to_numpy(float)
+        few = hashed_sample(rows, max_sample).select(F.xxhash64("doc_id").alias("_at"), *RATIOS).toPandas()
+        return few.sort_values(["_at", *RATIOS])[list(RATIOS)].to_numpy(float)
 
     good, unlabelled = sample(open_rows.join(good_ids, "doc_id")), sample(open_rows)
     model = fit_quality_model(good, unlabelled) if len(good) and len(unlabelled) else None

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import stored
+from molarwatch.llm.common import hashed_sample, stored, texts_of
 from molarwatch.llm.text_stats import RATIOS, counted_rows, text_counts, with_ratios
 
 BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
@@ -105,11 +105,16 @@ def rejected(rules: list[Rule]) -> Column:
     return out
 
 
-def rules_from_labels(counts: DataFrame, labels: DataFrame, max_labelled: int) -> list[Rule]:
-    """Rules learned from labelled rows of ``counts`` that pass the base rules."""
+def labelled_sample(labels: DataFrame, size: int) -> DataFrame:
+    """``doc_id, quality`` of about ``size`` labelled documents, so few that they can be broadcast."""
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    sample = (counts.filter(f"not ({BASE_FAILED})").join(marks.filter("quality is not null"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").select("quality", *RATIOS).limit(max_labelled).toPandas())
+    return stored(hashed_sample(marks.filter("doc_id is not null and quality is not null"), size))
+
+
+def rules_from_labels(counts: DataFrame, marks: DataFrame) -> list[Rule]:
+    """Rules learned from the rows of ``counts`` in ``marks`` that pass the base rules."""
+    sample = (counts.filter(f"not ({BASE_FAILED})").join(F.broadcast(marks), "doc_id")
+              .select(F.xxhash64("doc_id").alias("_at"), "quality", *RATIOS).toPandas().sort_values(["_at", *RATIOS]))
     return learn_rules({c: sample[c].to_numpy(float) for c in RATIOS}, sample["quality"].to_numpy() == 0)
 
 
@@ -124,17 +129,19 @@ def quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000
     """Counts, base verdict and learned verdict of every document of ``docs`` (``doc_id``, ``text``).
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null is ignored).  Rules are learned
-    from at most ``max_labelled`` labelled documents that pass the base rules, chosen by a hash of
+    from about ``max_labelled`` labelled documents that pass the base rules, chosen by a hash of
     their id.  ``rule`` is the learned rule that rejects a document, null if none does.  A null or
     empty text has no words and fails the base rules; repeated rows are judged alike."""
     counts = stored(with_ratios(text_counts(docs)))
-    return judged(counts, rules_from_labels(counts, labels, max_labelled))
+    return judged(counts, rules_from_labels(counts, labelled_sample(labels, max_labelled)))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> DataFrame:
     """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns.
 
-    Texts are counted again instead of joined to their verdicts, so no text is shuffled and a row
+    Rules are learned first, from the labelled sample's texts alone.  No text is shuffled, and a row
     without an id, or with another row's id, is judged by its own text."""
-    learned = rules_from_labels(with_ratios(text_counts(docs)), labels, max_labelled)
+    marks = labelled_sample(labels, max_labelled)
+    texts = texts_of(docs).join(F.broadcast(marks.select("doc_id").distinct()), "doc_id", "left_semi")
+    learned = rules_from_labels(with_ratios(text_counts(texts)), marks)
     return judged(with_ratios(counted_rows(docs)), learned).filter("kept").select("row.*")

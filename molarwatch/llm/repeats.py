@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import stored, texts_of
+from molarwatch.llm.common import hashed_sample, stored, texts_of
+from molarwatch.operators.numbering import positions
 
 ANCHOR = 40
 SLICE = 1 << 20  # bytes hashed at once; bounds memory, not the length of a text
@@ -215,11 +216,12 @@ def _hashers(length: int) -> tuple[RollingHash, RollingHash]:
     return tuple(RollingHash(2 * SLICE + 2 * length, m) for m in MULTIPLIERS)
 
 
-def find_repeats(docs: DataFrame, length: int = 100, buckets: int | None = None, sampled: int = 500) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = 100, buckets: int | None = None, per_bucket: int = 10) -> DataFrame:
     """``doc_id, start, n``: from byte ``start`` on, ``n`` strings of ``length`` bytes that also start
     earlier, in a smaller ``doc_id`` or before in the same text.  ``docs`` has unique ``doc_id``s.
 
-    ``sampled`` documents, chosen by a hash of their id, set the splitters."""
+    About ``per_bucket`` documents for each bucket, chosen by a hash of their id, set the splitters; only
+    their keys leave the tasks."""
     buckets = buckets or max(docs.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def keys_of(batches, deal):
@@ -228,9 +230,11 @@ def find_repeats(docs: DataFrame, length: int = 100, buckets: int | None = None,
             texts = [t.as_py().encode() for t in batch["text"]]
             yield from deal(segment_keys(batch["doc_id"].to_pylist(), texts, length, hashers))
 
-    some = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled)
-    sample = [r for b in some.toArrow().to_batches() for r in keys_of([b], lambda rows: [np.column_stack(rows[:2]).astype(np.uint64)])]
-    tokens = np.concatenate(sample) if sample else np.empty((0, 2), np.uint64)
+    def tokens_only(rows):
+        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.uint64).view(np.int64)) for c in rows[:2]], ["k1", "k2"])
+
+    few = hashed_sample(docs, max(per_bucket * buckets, 500)).mapInArrow(lambda b: keys_of(b, tokens_only), "k1 long, k2 long").toArrow()
+    tokens = np.column_stack([few[c].to_numpy().astype(np.int64).view(np.uint64) for c in ("k1", "k2")])
     tokens = tokens[token_order(tokens[:, 0], tokens[:, 1])]
     splitters = np.unique(tokens[np.linspace(0, len(tokens) - 1, buckets + 1)[1:-1].astype(int)], axis=0) if len(tokens) else tokens
     found = stored(_compare_buckets(docs.mapInArrow(lambda b: keys_of(b, lambda rows: _dealt(rows, splitters)), KEYS_SQL), splitters, True))
@@ -259,13 +263,13 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Every document of ``docs`` (``doc_id``, ``text``) without its repeated bytes.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` with the remaining bytes in ``kept``.  A null
-    text is empty; texts shorter than ``length`` are kept whole.  Of rows that share a ``doc_id`` only
-    the one with the smallest text counts, and rows without an id are left out, since neither has a
-    place in the order that decides which copy stays."""
-    texts = texts_of(docs).filter("doc_id is not null")
-    if not texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        texts = stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")))
-    repeats = find_repeats(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
+    text is empty; texts shorter than ``length`` are kept whole.  Every row gets its result: rows that
+    share an id come in the order of their texts, and rows without one come last."""
+    texts = texts_of(docs).withColumn("place", F.col("doc_id"))
+    if not texts.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        texts = stored(positions(texts.drop("place"), [F.col("doc_id").asc_nulls_last(), F.col("text").asc()], "place"))
+    repeats = (find_repeats(texts.select(F.col("place").alias("doc_id"), "text"), length)
+               .groupBy(F.col("doc_id").alias("place")).agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
 
     def cut(batches):
         for batch in batches:
@@ -288,5 +292,5 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
+    return texts.join(repeats, "place", "left").select("doc_id", "text", "repeats").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

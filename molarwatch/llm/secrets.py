@@ -2,10 +2,11 @@
 
 Three patterns find assigned secrets, access key ids and long hexadecimal strings.  Beyond them, the
 value after any credential word is judged by how many guesses an informed attacker needs: the
-cheapest way to cut it into common words, dates, repeated characters, keyboard walks, readable text
+cheapest way to cut it into common words, dates, repeated characters, keyboard walks, readable words
 and stretches to be tried character by character.  Every character of such a stretch may be any of the
 stretch's kinds, so short values of mixed characters are costly too.  Values such as "changeme" or
-"12345678" stay below the limit.
+"12345678" stay below the limit, and so does any single word.  Links, calls, paths and names of settings
+are where a secret comes from, not the secret itself.
 """
 
 from __future__ import annotations
@@ -55,11 +56,13 @@ gaeghilnorsu haeiorty iabcdefgklmnoprstvxz jeu keins ladefilostuvy mabeimopsu na
 oabcdefgiklmnoprstuvwy padehiloprstuy qu rabcdefgiklmnoprstuvwy sacefhiklmopstuy tacdehiloprstuwy
 uabcdegilmnoprst vaeio waehilnors xaceipt yeinoprstw zaei
 """.split() for after in run[1:]}
+WORD_COST = log10(50_000)  # any word of a language, however long
 # Words with the figures and punctuation around them, figures in groups, placeholders, other scripts.
 # A loose run of punctuation is none of them; it is matched to be passed over at once.
 READABLE = re.compile(r"""
-    [-_.,:;/()\[\]{}=]*+ (?P<word>[A-Z][a-z]{2,}|[a-z]{3,}|[A-Z]{3,}) [0-9]* [-_.,:;/()\[\]{}=]*
-    | (?<![0-9])[0-9]++(?:[-.,:/][0-9]++)+ | \$?\{{1,2}\w{1,64}\}{1,2} | &\w{1,32}; | [^\x00-\x7F]+
+    [A-Za-z]*[^\x00-\x7F]+[A-Za-z\x80-\uffff]*
+    | [-_.,:;/()\[\]{}=]*+ (?P<word>[A-Z][a-z]{2,}|[a-z]{3,}|[A-Z]{3,}) [0-9]* [-_.,:;/()\[\]{}=]*
+    | (?<![0-9])[0-9]++(?:[-.,:/][0-9]++)+ | \$?\{{1,2}\w{1,64}\}{1,2} | &\w{1,32};
     | (?P<loose>[-_.,:;/()\[\]{}=]+)""", re.A | re.X)
 
 
@@ -69,15 +72,28 @@ def _neighbours() -> dict[str, set[str]]:
     return {a: {b for b, (r2, c2) in at.items() if b != a and abs(r - r2) <= 1 and abs(c - c2) <= 1} for a, (r, c) in at.items()}
 
 
-def readable(value: str) -> list[bool]:
-    """Whether each character is part of readable text: a word need not be known, but at least four in
-    five of its letter pairs are usual ones."""
-    marks = [False] * len(value)
+def readable(value: str) -> dict[int, tuple[int, float]]:
+    """Ends and costs of readable text, by where it starts: a word with what is attached to it, a group
+    of figures, a placeholder, another script.  A word need not be known, but at least four in five
+    of its letter pairs are usual ones.  It costs the same however long it is."""
+    found = {}
     for m in READABLE.finditer(value):
         word = (m["word"] or "").lower()
-        if not m["loose"] and 5 * sum(a + b in LETTER_PAIRS for a, b in zip(word, word[1:])) >= 4 * (len(word) - 1):
-            marks[m.start():m.end()] = [True] * (m.end() - m.start())
-    return marks
+        if m["loose"] or 5 * sum(a + b in LETTER_PAIRS for a, b in zip(word, word[1:])) < 4 * (len(word) - 1):
+            continue
+        digits = sum(c.isdigit() for c in m[0])
+        found[m.start()] = m.end(), digits + (WORD_COST if word or not m[0].isascii() else 1.0)
+    return found
+
+
+def is_reference(value: str) -> bool:
+    """Whether a value only says where the secret is: a link, a call, an indexed or dotted name, a path.
+    It has their punctuation, and at least seven in ten of its other characters are readable."""
+    if not re.search(r"://|\w[./]\w|\w[(\[]|^[./~$%{]", value):
+        return False
+    spans = readable(value)
+    letters = [i for i, c in enumerate(value) if c.isalnum()]
+    return 10 * sum(any(a <= i < b for a, (b, _) in spans.items()) for i in letters) >= 7 * len(letters)
 
 
 class GuessCost:
@@ -105,21 +121,24 @@ class GuessCost:
             while end < len(value) and follows(value[end - 1].lower(), value[end].lower()):
                 end += 1
             if end - at >= 3:
-                # A walk may turn at every key; a repeat or an ascending run may not.
-                turns = (end - at) * log10(2) if keys == 47 else log10(end - at)
-                yield end, log10(keys) + turns
+                # A run may end anywhere; one of over 32 characters ends there or is taken whole.
+                for stop in {*range(at + 3, min(end, at + 32) + 1), end}:
+                    # A walk may turn at every key; a repeat or an ascending run may not.
+                    turns = (stop - at) * log10(2) if keys == 47 else log10(stop - at)
+                    yield stop, log10(keys) + turns
 
     def __call__(self, value: str) -> float:
-        """The cheapest segmentation.  A character of readable text costs a factor of ten, one of a
-        stretch to be tried as many as the smallest alphabet that holds the whole stretch."""
+        """The cheapest segmentation into guessable spans, readable text and stretches to be tried.  Each
+        character of such a stretch costs as much as the smallest alphabet that holds the whole stretch."""
         never = float("inf")
         known = [0.0] + [never] * len(value)  # cheapest ways to each place that end in a guessable span
         tried = [never] * len(ALPHABETS)  # and those that end within a stretch of each alphabet
         skip_until, plain = 0, readable(value)
         for at, char in enumerate(value):
             cost = min(known[at], *tried)
-            if plain[at]:
-                known[at + 1] = min(known[at + 1], cost + 1)
+            if at in plain:
+                end, extra = plain[at]
+                known[end] = min(known[end], cost + extra)
             tried = [min(t, known[at]) + each if kinds.match(char) else never for t, (kinds, each) in zip(tried, ALPHABETS)]
             if at < skip_until:
                 continue
@@ -140,7 +159,8 @@ def find_secrets(text: str, cost: GuessCost, min_guesses: float = 10.0) -> list[
         found += [(1, *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(2, *m.span()) for m in HEX.finditer(text)]
     if any(w in lower for w in CREDENTIAL_WORDS):
-        found += [(3, *m.span(m.lastindex)) for m in CREDENTIAL.finditer(text) if cost(m[m.lastindex]) >= min_guesses]
+        found += [(3, *m.span(m.lastindex)) for m in CREDENTIAL.finditer(text)
+                  if not is_reference(m[m.lastindex]) and cost(m[m.lastindex]) >= min_guesses]
     return [(KINDS[k], a, b) for k, a, b in sorted(found, key=lambda f: (f[1], f[0]))]
 
 

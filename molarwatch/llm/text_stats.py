@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from molarwatch.llm.common import texts_of
+from molarwatch.llm.common import small_batches, texts_of
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8  # words; a window seen twice marks its words as repeated
@@ -89,7 +89,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def counted_rows(docs: DataFrame) -> DataFrame:
     """``COUNTS`` beside each row of ``docs``, which is kept whole in ``row`` so that names cannot clash."""
     def counted(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch["row"].field(batch["row"].type.get_field_index("text"))
             yield pa.RecordBatch.from_arrays([batch["row"], *_columns(texts)], ["row", *COUNTS])
     schema = T.StructType([T.StructField("row", docs.schema), *(T.StructField(c, T.LongType()) for c in COUNTS)])

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Bounds the memory that a worker keeps between tasks, about 150 bytes a word.
-CACHED_WORDS = 700_000
+KEPT_BYTES = 40 << 20  # what a worker keeps of words between tasks
+SLICE = 4 << 20  # bytes of text encoded at once, or one longer text
 
 
 def default_tokenizer() -> str:
@@ -45,47 +45,63 @@ def _pieces_of(word: str) -> int:
 
 
 class WordIds:
-    """The ids of distinct words.  Up to ``CACHED_WORDS`` words stay known to later batches and tasks."""
+    """Token ids of distinct words, kept for later batches and tasks while they fit ``KEPT_BYTES``.
+
+    Words are known by their 64-bit hash, sorted; their ids lie one after another in one array.  That
+    takes a fifth of the memory of a dictionary of strings."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
         ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
         self.is_end[ends] = True
-        self.known: dict[str, bytes] = {}
+        self.hashes, self.sizes, self.starts = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_plain(self, words: list[str], pieces: list[int]) -> list[bytes]:
-        """Encode words as running text, which costs less than one by one, and cut the ids again after
-        the pieces' last tokens."""
-        ids = np.fromiter(chain.from_iterable(self._encode([" ".join(words)])), np.uint32)
-        ends = np.flatnonzero(self.is_end[ids]) + 1
-        if len(ends) != sum(pieces):
-            return [np.array(x, np.uint32).tobytes() for x in self._encode(words)]
-        cuts, data = (4 * ends[np.cumsum(pieces) - 1]).tolist(), ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
-
-    def of(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as unsigned 32-bit integers."""
-        found = [self.known.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
-        pieces = [_pieces_of(words[i]) for i in new]
-        plain = [(i, n) for i, n in zip(new, pieces) if n]
-        for at in range(0, len(plain), 512):
-            part = plain[at:at + 512]
-            for (i, _), ids in zip(part, self._encode_plain([words[i] for i, _ in part], [n for _, n in part])):
-                found[i] = ids
-        other = [i for i, n in zip(new, pieces) if not n]
-        for at in range(0, len(other), 4096):
-            part = other[at:at + 4096]
-            for i, ids in zip(part, self._encode([words[i] for i in part])):
-                found[i] = np.array(ids, np.uint32).tobytes()
-        for i in new[:max(CACHED_WORDS - len(self.known), 0)]:
-            if len(words[i]) < 32:
-                self.known[words[i]] = found[i]
-        return found
+    def _encode_words(self, words: list[str], pieces: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and how many each has.
+
+        Plain words are encoded as running text, which costs less than one by one, and their ids are
+        counted up to each word's last piece."""
+        if all(pieces):
+            ids = np.fromiter(chain.from_iterable(self._encode([" ".join(words)])), np.uint32)
+            ends = np.flatnonzero(self.is_end[ids]) + 1
+            if len(ends) == sum(pieces):
+                return ids, np.diff(ends[np.cumsum(pieces) - 1], prepend=0)
+        coded = self._encode(words)
+        return np.fromiter(chain.from_iterable(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(words))
+
+    def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(ids, starts, sizes)``: the ids of word i are ``ids[starts[i]:starts[i] + sizes[i]]``."""
+        hashes = np.fromiter(map(hash, words), np.int64, len(words))
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        pieces = np.fromiter((_pieces_of(words[i]) for i in new), np.int64, len(new))
+        order = np.argsort(pieces == 0, kind="stable")  # plain words first
+        new, pieces = new[order], pieces[order]
+        plain, parts = int((pieces > 0).sum()), []
+        for low, high, step in ((0, plain, 512), (plain, len(new), 4096)):
+            for k in range(low, high, step):
+                end = min(k + step, high)
+                parts.append(self._encode_words([words[i] for i in new[k:end]], pieces[k:end].tolist()))
+        ids = np.concatenate([self.ids, *(p[0] for p in parts)])
+        sizes, starts = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        sizes[known], starts[known] = self.sizes[at[known]], self.starts[at[known]]
+        if parts:
+            sizes[new] = np.concatenate([p[1] for p in parts])
+            starts[new] = len(self.ids) + np.cumsum(sizes[new]) - sizes[new]
+            if 4 * len(ids) + 24 * (len(self.hashes) + len(new)) <= KEPT_BYTES:
+                new = new[np.argsort(hashes[new])]
+                place = np.searchsorted(self.hashes, hashes[new])
+                self.hashes, self.sizes, self.starts = (np.insert(kept, place, found[new]) for kept, found in (
+                    (self.hashes, hashes), (self.sizes, sizes), (self.starts, starts)))
+                self.ids = ids
+        return ids, starts, sizes
 
 
 @lru_cache(maxsize=1)
@@ -93,15 +109,29 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``SLICE`` bytes, at least one text each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        end = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE)), at + 1)
+        yield texts.slice(at, end - at)
+        at = end
+
+
 def encode_texts(texts: pa.Array, path: str, end_id: int | None = None) -> Iterator[np.ndarray]:
     """The ids (uint32) of each text in turn, with ``end_id`` appended; null counts as empty."""
-    spaced = pc.replace_substring(pc.fill_null(texts, ""), pattern="\n", replacement=" ")
-    words = pc.split_pattern(spaced, pattern=" ")
-    coded = words.flatten().dictionary_encode()
-    encoded = word_ids(path).of(coded.dictionary.to_pylist())
-    bounds = words.offsets.to_numpy()
-    codes, base = coded.indices.to_numpy(), bounds[0] if len(bounds) else 0
-    end = b"" if end_id is None else np.array([end_id], np.uint32).tobytes()
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        ids = b"".join(map(encoded.__getitem__, codes[a - base:b - base].tolist()))
-        yield np.frombuffer(ids + end, np.uint32)
+    end = np.array([] if end_id is None else [end_id], np.uint32)
+    for part in _slices(texts):
+        spaced = pc.replace_substring(pc.fill_null(part, ""), pattern="\n", replacement=" ")
+        words = pc.split_pattern(spaced, pattern=" ")
+        coded = words.flatten().dictionary_encode()
+        ids, starts, sizes = word_ids(path).of(coded.dictionary.to_pylist())
+        codes = coded.indices.to_numpy()
+        lengths = sizes[codes]
+        after = np.concatenate([[0], np.cumsum(lengths)])
+        # Each word's ids are copied from its start on: steps of one, with a jump before each word.
+        run = ids[np.arange(after[-1]) + np.repeat(starts[codes] - after[:-1], lengths)]
+        bounds = after[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield np.concatenate([run[a:b], end])
