@@ -108,19 +108,25 @@ def burst_status(reviews: DataFrame, window: int = 7) -> DataFrame:
 def repeat_reviewers(reviews: DataFrame) -> DataFrame:
     """Reviewers with more than one review, ranked by volume, with a risk pattern.
 
-    The rank comes from a histogram of review counts (one row per distinct count), so no window
-    spans all reviewers.
+    The list of labels is put together by day first and then by reviewer, so a name on many reviews
+    needs no array of them all.  The rank comes from a histogram of review counts (one row per distinct
+    count), so no window spans all reviewers.
     """
     lab = F.col("label")
-    labelled = F.when(lab.isNotNull(), F.struct(F.col("review_date").alias("d"), F.col("review_id").alias("i"), lab.alias("l")))
-    per = _named(reviews).groupBy("reviewer_name").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.avg("rating").alias("_mean"),
-        (F.max("rating") - F.min("rating")).cast("int").alias("spread"),
+    labelled = F.when(lab.isNotNull(), F.struct(F.col("review_id").alias("i"), lab.alias("l")))
+    days = _named(reviews).groupBy("reviewer_name", "review_date").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"), F.count("rating").alias("_rated"),
+        F.min("rating").alias("_min"), F.max("rating").alias("_max"), count_if(F.col("rating") <= 2).alias("_low"),
+        count_if(lab == "Treatment").alias("_treatment"), F.array_sort(F.collect_list(labelled)).alias("_day"))
+    text = F.array_join(F.transform("_day", lambda s: s["l"]), ", ")
+    per = days.groupBy("reviewer_name").agg(
+        F.sum("_n").alias("reviews"),
+        (F.sum("_sum") / F.sum("_rated")).alias("_mean"),
+        (F.max("_max") - F.min("_min")).cast("int").alias("spread"),
         F.datediff(F.max("review_date"), F.min("review_date")).cast("int").alias("span_days"),
-        count_if(F.col("rating") <= 2).alias("low"),
-        count_if(lab == "Treatment").alias("treatment"),
-        F.collect_list(labelled).alias("_labels"),
+        F.sum("_low").alias("low"),
+        F.sum("_treatment").alias("treatment"),
+        F.collect_list(F.when(F.size("_day") > 0, F.struct(F.col("review_date").alias("d"), text.alias("l")))).alias("_labels"),
     ).filter(F.col("reviews") > 1)
     hist = per.groupBy("reviews").agg(F.count(F.lit(1)).alias("_k"))
     hist = hist.withColumn(
@@ -438,17 +444,28 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.85, width: int
     )
 
 
-def same_day_pairs(reviews: DataFrame) -> DataFrame:
+def same_day_pairs(reviews: DataFrame, share: int = 200) -> DataFrame:
     """Every unordered pair of reviews by the same reviewer on the same day (lower id first).
 
-    The output is quadratic in a reviewer's reviews per day by definition (k(k-1)/2 pairs);
-    the self-join is an equi-join on (reviewer, day).
+    The output is quadratic in a reviewer's reviews per day by definition (k(k-1)/2 pairs).  A name and
+    day with over 1/``share`` of all reviews, of which there are fewer than ``share``, is split into
+    cells of a grid: one side is dealt to the rows and the other to the columns, so that each pair
+    meets in exactly one cell and no task holds the whole group.
     """
     base = reviews.filter(F.col("reviewer_name").isNotNull() & F.col("review_date").isNotNull()).select(
         "review_id", "reviewer_name", "review_date", "rating", "label", preview("review_text", 80).alias("preview"))
-    a = base.select(*[F.col(c).alias(c if c in ("reviewer_name", "review_date") else f"{c}_a") for c in base.columns])
-    b = base.select(*[F.col(c).alias(c if c in ("reviewer_name", "review_date") else f"{c}_b") for c in base.columns])
-    df = a.join(b, ["reviewer_name", "review_date"]).filter(F.col("review_id_a") < F.col("review_id_b"))
+    key = ["reviewer_name", "review_date"]
+    sizes = reviews.select(*key).dropna().groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n").alias("_all"))
+    large = sizes.crossJoin(F.broadcast(total)).filter(F.col("_n") * share > F.col("_all")).select(
+        *key, F.ceil(F.col("_n") * share / F.col("_all")).cast("int").alias("_cells"))
+    dealt = base.join(F.broadcast(large), key, "left").withColumn("_cells", F.coalesce("_cells", F.lit(1)))
+    own, every = F.pmod(F.xxhash64("review_id"), F.col("_cells")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("_cells") - 1))
+
+    named = lambda tag: [F.col(c).alias(c if c in key else f"{c}_{tag}") for c in base.columns]
+    a = dealt.select(*named("a"), own.alias("_row"), every.alias("_column"))
+    b = dealt.select(*named("b"), every.alias("_row"), own.alias("_column"))
+    df = a.join(b, [*key, "_row", "_column"]).filter(F.col("review_id_a") < F.col("review_id_b"))
     return df.select(
         F.col("review_id_a").alias("id_a"), F.col("review_id_b").alias("id_b"), "reviewer_name", "review_date",
         "rating_a", "rating_b", "label_a", "label_b", "preview_a", "preview_b",

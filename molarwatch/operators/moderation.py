@@ -16,7 +16,7 @@ from molarwatch.functions import labels as L
 from molarwatch.functions.numeric import count_if, div, pct, round_even, round_up
 from molarwatch.functions.text import is_blank, preview
 from molarwatch.operators.numbering import positions
-from molarwatch.operators.stats import seeded_order
+from molarwatch.operators.stats import seeded_order, with_texts
 from molarwatch.policy import DEFAULT_POLICY, Policy
 
 
@@ -185,11 +185,12 @@ def severity_distribution(classified: DataFrame) -> DataFrame:
 
 
 def priority_queue(reviews: DataFrame, as_of, k: int = 50, window_days: int = 30,
-                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                   policy: Policy = DEFAULT_POLICY, texts: DataFrame | None = None) -> DataFrame:
     """The k highest-scoring non-positive reviews, with a 30-day recency window, tiered.
 
     History counts all of a reviewer's reviews, Positive included; anonymous rows get a count
-    of 1 and no flag.  Only the k rows are ranked after the top-k selection.
+    of 1 and no flag.  The k rows are chosen first, and ``texts`` (``reviews`` if not given) is read for
+    those alone.
     """
     hist = reviewer_history(reviews, policy).select("reviewer_name", "reviewer_reviews", "repeat_low_rater")
     cand = reviews.filter(~F.col("label").eqNullSafe("Positive") & F.col("rating").isNotNull())
@@ -201,9 +202,9 @@ def priority_queue(reviews: DataFrame, as_of, k: int = 50, window_days: int = 30
         round_up(score_expr(L.weight("label", policy), F.col("rating"), recent, low, policy), 2).alias("score"),
         F.coalesce(F.col("reviewer_reviews"), F.lit(1)).cast("bigint").alias("reviewer_reviews"),
         low.alias("low_rater"),
-        preview(F.col("review_text"), 120).alias("preview"),
     )
-    top = scored.orderBy(F.col("score").desc(), F.col("review_id").asc()).limit(k)
+    top = with_texts(scored.orderBy(F.col("score").desc(), F.col("review_id").asc()).limit(k),
+                     reviews if texts is None else texts).withColumn("preview", preview("review_text", 120))
     w = Window.orderBy(F.col("score").desc(), F.col("review_id").asc())
     return top.select(
         F.row_number().over(w).cast("int").alias("position"),
@@ -336,12 +337,12 @@ def score_incoming(incoming: DataFrame, history_reviews: DataFrame, as_of,
     hist = reviewer_history(history_reviews, policy).select(
         "reviewer_name", F.col("repeat_low_rater").alias("_hist_repeat"))
     subs = incoming.distinct().withColumn("reject_reason", reject_reason(policy))
-    return score_submissions(subs, hist, as_of, policy)
+    return score_submissions(subs.join(hist, "reviewer_name", "left"), as_of, policy)
 
 
-def score_submissions(subs: DataFrame, hist: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Score submissions that already carry ``reject_reason`` against a reviewer history table."""
-    df = subs.join(hist, "reviewer_name", "left")
+def score_submissions(df: DataFrame, as_of, policy: Policy = DEFAULT_POLICY, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score submissions that carry ``reject_reason`` and, as ``_hist_repeat``, whether stored history
+    makes their reviewer a repeat low rater.  Columns named in ``keep`` are passed on."""
     ok = F.col("reject_reason").isNull()
     date = F.try_to_date(F.col("review_date"), "yyyy-MM-dd")
     sev = L.severity("label", "rating", policy)
@@ -361,7 +362,7 @@ def score_submissions(subs: DataFrame, hist: DataFrame, as_of, policy: Policy =
         accepted(score).alias("risk_score"),
         accepted(recent).alias("recent"),
         accepted(repeat).alias("repeat_low_rater"),
-        accepted(L.sla_hours(sev, policy)).alias("sla_hours"),
+        accepted(L.sla_hours(sev, policy)).alias("sla_hours"), *keep,
     )
 
 
@@ -470,7 +471,9 @@ def appeal_audit_sample(status: DataFrame, reviews: DataFrame, share: float = 0.
     drawn = positions(appealed, seeded_order("review_id", seed), name="_draw")
     size = drawn.agg(F.bround(F.count(F.lit(1)) * F.lit(share).cast("decimal(9,6)"), 0).alias("_size"))
     drawn = drawn.crossJoin(F.broadcast(size)).filter(F.col("_draw") <= F.col("_size"))
-    return drawn.join(reviews.select("review_id", "rating", "label", "review_text"), "review_id").select(
+    # Only drawn reviews are kept before repeated rows are dropped, which shuffles their texts.
+    audited = reviews.select("review_id", "rating", "label", "review_text").join(drawn.select("review_id"), "review_id", "left_semi").distinct()
+    return drawn.join(audited, "review_id").select(
         "case_id", "review_id", "severity", "outcome", "rating", "label", "review_text")
 
 

@@ -87,10 +87,22 @@ def seeded_order(key: str, seed: int) -> list[Column]:
     return [F.xxhash64(F.lit(seed), F.col(key)), F.col(key)]
 
 
-def relabel_sample(reviews: DataFrame, n: int = 30, seed: int = 42) -> DataFrame:
+def with_texts(few: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``few`` rows, chosen by a top-k or a limit, with their ``review_text``.
+
+    They are computed now, so that their ids are constants that the scan of ``reviews`` filters on: no
+    other text is read into a shuffle."""
+    rows = few.collect()
+    found = few.sparkSession.createDataFrame(rows, few.schema)
+    texts = reviews.filter(F.col("review_id").isin([r.review_id for r in rows])).select("review_id", "review_text")
+    return texts.join(F.broadcast(found), "review_id")
+
+
+def relabel_sample(reviews: DataFrame, n: int = 30, seed: int = 42, texts: DataFrame | None = None) -> DataFrame:
     """Exactly min(n, rows) reviews, drawn without replacement in a seeded hash order, with a
-    blank column for the second annotator."""
-    top = reviews.orderBy(*seeded_order("review_id", seed)).limit(n)
+    blank column for the second annotator.  ``texts`` (``reviews`` if not given) is read for those alone."""
+    top = with_texts(reviews.select("review_id", "label").orderBy(*seeded_order("review_id", seed)).limit(n),
+                     reviews if texts is None else texts)
     return top.select("review_id", "review_text", F.col("label").alias("original_label"),
                       F.lit("").alias("second_label"))
 

@@ -103,7 +103,7 @@ def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.priority_queue(PT.reviews(spark, data_dir), AS_OF)
+    return M.priority_queue(PT.reviews(spark, data_dir, FACTS), AS_OF, texts=PT.reviews(spark, data_dir, ["review_text"]))
 
 
 def weekly_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def appeal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appeal_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.appeal_audit_sample(appeal_status(spark, data_dir), PT.reviews(spark, data_dir))
+    return M.appeal_audit_sample(appeal_status(spark, data_dir), ST.typed_table(PT.raw(spark, data_dir, "reviews"), "reviews"))
 
 
 def arrival_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +417,7 @@ def non_return_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relabel_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.relabel_sample(PT.reviews(spark, data_dir))
+    return S.relabel_sample(PT.reviews(spark, data_dir, ["label"]), texts=PT.reviews(spark, data_dir, ["review_text"]))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,8 +549,8 @@ def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving submissions into an append-only sink and return its rows."""
     base = _out(spark, "streams/scores", data_dir)
     scored = H.stream_scores(_stream_source(spark, data_dir), PT.reviews(spark, data_dir, FACTS), AS_OF)
-    H.run_to_files(scored, f"{base}/sink", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink")
+    H.run_first_deliveries(scored, f"{base}/sink", f"{base}/checkpoint")
+    return H.first_deliveries(spark, f"{base}/sink", scored.schema).drop("received_at")
 
 
 def stream_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@
 * ``stream_bursts`` counts submissions per UTC day of event time and flags days above a
   threshold learned from stored history, emitting each day once, after it closes.
 
-Redeliveries are identical rows, so de-duplication keys on (submission_id, received_at) under a
-watermark on ``received_at``: the state for a submission is dropped once the watermark passes,
-which bounds it however long the stream runs.  What a stream takes from stored reviews is computed
+Redeliveries are identical rows.  Scores are compared with the sink, so a submission is recognised
+however late it comes again, and never lost if it first comes late.  Counts keep recent submissions as
+state under a watermark, which bounds it however long the stream runs.  What a stream takes from stored reviews is computed
 once before it starts, so no micro-batch scans them.  Every ``run_*`` function processes what is
 available and stops; rerunning it with the same checkpoint continues where it left off, and the
 file sinks' commit logs make each row appear once.
@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from molarwatch.functions import labels as L
-from molarwatch.operators.moderation import reject_reason, reviewer_history, score_submissions, INCOMING_COLUMNS
+from molarwatch.operators.moderation import (INCOMING_COLUMNS, join_accounts, reject_reason, reviewer_history,
+                                             score_submissions)
 from molarwatch.policy import DEFAULT_POLICY, Policy
 from molarwatch.session import work_dir
 
@@ -34,8 +36,9 @@ def read_submissions(spark: SparkSession, path: str, schema, max_files_per_trigg
     return reader.parquet(path)
 
 
-def deduplicated(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop redelivered submissions (identical rows) with state bounded by a watermark."""
+def deduplicated(stream: DataFrame, delay: str) -> DataFrame:
+    """Drop redelivered submissions (identical rows) with state bounded by a watermark.  Submissions that
+    arrive more than ``delay`` behind the newest one are dropped too."""
     return stream.withWatermark("received_at", delay).dropDuplicates(["submission_id", "received_at"])
 
 
@@ -45,20 +48,22 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stream_scores(stream: DataFrame, history_reviews: DataFrame, as_of, delay: str = "1 day",
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Scored submissions, rejected ones kept with their reason; a stream-static left join."""
+def stream_scores(stream: DataFrame, history_reviews: DataFrame, as_of, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every delivery scored, rejected ones kept with their reason, and when it was received.
+
+    Stored history is joined so that no reviewer name, however frequent, gathers in one task.  Write
+    the result with ``run_first_deliveries``, which leaves out what was delivered before."""
     hist = computed_once(reviewer_history(history_reviews, policy).select(
-        "reviewer_name", F.col("repeat_low_rater").alias("_hist_repeat")))
-    subs = deduplicated(stream, delay).withColumn("reject_reason", reject_reason(policy))
-    return score_submissions(subs, hist, as_of, policy).select(*INCOMING_COLUMNS)
+        "reviewer_name", F.col("reviewer_reviews").alias("_size"), F.col("repeat_low_rater").alias("_hist_repeat")))
+    subs = join_accounts(stream.withColumn("reject_reason", reject_reason(policy)), hist, "_size", "submission_id")
+    return score_submissions(subs, as_of, policy, keep=("received_at",)).select(*INCOMING_COLUMNS, "received_at")
 
 
 def risk_level_or_unknown(policy: Policy = DEFAULT_POLICY):
     return F.coalesce(L.risk_level("label", policy), F.lit("Unknown"))
 
 
-def stream_risk_counts(stream: DataFrame, delay: str = "1 day", policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def stream_risk_counts(stream: DataFrame, delay: str = "7 days", policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Running number of distinct submissions per risk level ('Unknown' for other labels)."""
     return deduplicated(stream, delay).groupBy(risk_level_or_unknown(policy).alias("risk_level")) \
         .agg(F.count(F.lit(1)).alias("submissions"))
@@ -99,18 +104,50 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str, mode: str = "app
     return _run(stream.writeStream.format("parquet").outputMode(mode).option("path", sink), checkpoint)
 
 
+def run_first_deliveries(stream: DataFrame, sink: str, checkpoint: str):
+    """Process what is available, appending rows whose ``submission_id`` is not in ``sink`` yet.
+
+    A redelivery was received when the first delivery was, so each micro-batch is compared only with
+    the days it holds itself.  A retried micro-batch ignores and replaces its own earlier output, so
+    every submission appears once.  ``first_deliveries`` reads the result."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.distinct().withColumn("received_day", F.to_date("received_at")).persist()
+        days = [r.received_day for r in batch.select("received_day").distinct().collect()]
+        before = _sink(batch.sparkSession, sink, stream.schema).filter(F.col("received_day").isin(days) & (F.col("batch") != batch_id))
+        fresh = batch.join(before.select("submission_id"), "submission_id", "left_anti")
+        fresh.write.mode("overwrite").partitionBy("received_day").parquet(f"{sink}/batch={batch_id}")
+        batch.unpersist()
+
+    # An empty batch, so that there is a folder to compare the first one with.
+    none = stream.sparkSession.createDataFrame([], stream.schema).withColumn("received_day", F.to_date("received_at"))
+    none.write.mode("ignore").partitionBy("received_day").parquet(f"{sink}/batch=-1")
+    return _run(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def _sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    folders = [T.StructField("batch", T.LongType()), T.StructField("received_day", T.DateType())]
+    return spark.read.schema(T.StructType([*schema.fields, *folders])).parquet(sink)
+
+
+def first_deliveries(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows written by ``run_first_deliveries``; ``schema`` is that of its stream."""
+    return _sink(spark, sink, schema).drop("batch", "received_day")
+
+
 def run_complete_to_table(stream: DataFrame, sink: str, checkpoint: str):
-    """Process what is available, writing the complete result of each micro-batch to its own
-    folder ``sink/batch=<id>``; ``latest_complete`` reads the newest.  A retried batch rewrites
-    only the folder of that same batch, so the write is idempotent."""
+    """Process what is available, keeping the complete result of the newest micro-batch in ``sink``.
+
+    Two folders take turns: while one is replaced, the other still holds the result before it.  The
+    result is small and written as one file, which appears whole or not at all.  ``latest_complete``
+    reads the newest."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{sink}/turn={batch_id % 2}")
     return _run(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def latest_complete(spark: SparkSession, sink: str) -> DataFrame:
     """The newest complete result written by ``run_complete_to_table``."""
-    df = spark.read.parquet(sink)
+    df = spark.read.parquet(sink).drop("turn")
     last = df.agg(F.max("batch").alias("_b"))
     return df.join(F.broadcast(last), F.col("batch") == F.col("_b")).drop("batch", "_b")
 

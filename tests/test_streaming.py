@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from molarwatch.operators import moderation as M
@@ -44,15 +45,30 @@ def test_stream_scores_equal_batch_and_resume_without_repeats(spark):
     subs = _submissions(spark)
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     stream = H.stream_scores(_stream(spark, subs), _history(spark), AS_OF)
-    H.run_to_files(stream, f"{work}/sink", f"{work}/ckpt")
-    first = sorted(tuple(r) for r in spark.read.parquet(f"{work}/sink").collect())
-    H.run_to_files(H.stream_scores(_stream(spark, subs), _history(spark), AS_OF), f"{work}/sink2", f"{work}/ckpt2")
+    H.run_first_deliveries(stream, f"{work}/sink", f"{work}/ckpt")
+    written = lambda: H.first_deliveries(spark, f"{work}/sink", stream.schema).select(*M.INCOMING_COLUMNS)
+    first = sorted(tuple(r) for r in written().collect())
     batch = sorted(tuple(r) for r in M.score_incoming(subs, _history(spark), AS_OF).select(*M.INCOMING_COLUMNS).collect())
     assert first == batch
     assert len(first) == 60
     # Rerunning with the same checkpoint finds nothing new.
-    H.run_to_files(H.stream_scores(_stream(spark, subs), _history(spark), AS_OF), f"{work}/sink", f"{work}/ckpt")
-    assert spark.read.parquet(f"{work}/sink").count() == 60
+    H.run_first_deliveries(H.stream_scores(_stream(spark, subs), _history(spark), AS_OF), f"{work}/sink", f"{work}/ckpt")
+    assert written().count() == 60
+    # A stream that starts anew over the same deliveries adds nothing either.
+    H.run_first_deliveries(H.stream_scores(_stream(spark, subs), _history(spark), AS_OF), f"{work}/sink", f"{work}/ckpt2")
+    assert written().count() == 60
+
+
+def test_late_submissions_and_late_redeliveries_appear_once(spark):
+    row = lambda i, received: (i, received, received, "ann", 3, "2025-07-01", "Staff", f"text {i}")
+    day = dt.datetime(2025, 7, 9, 12)
+    late, early = row(2, day - dt.timedelta(days=5)), row(1, day - dt.timedelta(days=6))
+    folder = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    for part, delivered in enumerate([[early], [row(3, day)], [late, early], [late, row(4, day)], [row(3, day)]]):
+        spark.createDataFrame(delivered, SUBMISSIONS).coalesce(1).write.parquet(f"{folder}/in/part={part}")
+        stream = H.stream_scores(H.read_submissions(spark, f"{folder}/in/part=*", spark.createDataFrame([], SUBMISSIONS).schema), _history(spark), AS_OF)
+        H.run_first_deliveries(stream, f"{folder}/sink", f"{folder}/ckpt")
+    assert sorted(r.submission_id for r in H.first_deliveries(spark, f"{folder}/sink", stream.schema).collect()) == [1, 2, 3, 4]
 
 
 def test_stream_risk_counts_equal_batch(spark):
@@ -67,6 +83,18 @@ def test_stream_risk_counts_equal_batch(spark):
     assert got == expected
 
 
+def test_current_counts_take_two_folders_however_many_batches(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    for part in range(5):
+        t = dt.datetime(2025, 7, 1 + part)
+        rows = [(10 * part + i, t, t, "ann", 3, "2025-07-01", "Staff", "x") for i in range(part + 1)]
+        spark.createDataFrame(rows, SUBMISSIONS).coalesce(1).write.parquet(f"{work}/in/part={part}")
+        stream = H.read_submissions(spark, f"{work}/in/part=*", spark.createDataFrame([], SUBMISSIONS).schema)
+        H.run_complete_to_table(H.stream_risk_counts(stream), f"{work}/table", f"{work}/ckpt")
+        assert [tuple(r) for r in H.latest_complete(spark, f"{work}/table").collect()] == [("Needs Review", (part + 1) * (part + 2) // 2)]
+    assert sorted(f for f in os.listdir(f"{work}/table") if not f.startswith((".", "_"))) == ["turn=0", "turn=1"]
+
+
 def test_stream_bursts_emit_each_day_once_across_a_restart(spark):
     per_day = [1, 1, 5, 1, 2, 1, 1, 1, 3, 1]
     rows = [(100 * d + i, dt.datetime(2025, 7, 1 + d, 10)) for d, n in enumerate(per_day) for i in range(n)]
