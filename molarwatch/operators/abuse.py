@@ -9,12 +9,11 @@ of all rows (such as an "Anonymous" handle) is pre-aggregated in every task befo
 from __future__ import annotations
 
 import difflib
-import math
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from molarwatch.functions import labels as L
 from molarwatch.functions.numeric import count_if, div, pct, round_even, round_up
@@ -291,34 +290,17 @@ def exact_duplicates(reviews: DataFrame) -> DataFrame:
         "review_id", "reviewer_name", "normalised", "group_size", F.lit(1.0).alias("similarity"))
 
 
-def gram_tokens(texts: DataFrame, key: str, text: str, q: int, name: str) -> DataFrame:
-    """Per text, its character q-grams (q = 1 or 2) as a multiset: each occurrence becomes a
-    distinct token, the 64-bit hash of (gram, k) for its k-th occurrence, so the multiset overlap
-    of two texts is the size of the intersection of their token arrays, a linear hash operation on
-    longs.  A hash collision between the two texts can only enlarge the intersection, which keeps
-    the overlap an upper bound.
-
-    Characters come from one split of the text (linear); bigrams pair each character with the
-    next, never by indexed substring, which would rescan UTF-8 text from its start."""
-    chars = F.split(F.col(text), "")
-    if q == 1:
-        grams = chars
-    else:
-        n = F.size(chars) - 1
-        grams = F.when(n > 0, F.zip_with(F.slice(chars, 1, F.greatest(n, F.lit(1))),
-                                         F.slice(chars, 2, F.greatest(n, F.lit(1))),
-                                         lambda x, y: F.concat(x, y))).otherwise(F.array().cast("array<string>"))
-    exploded = texts.select(key, F.posexplode(grams).alias("_pos", "_g"))
-    k = F.row_number().over(Window.partitionBy(key, "_g").orderBy("_pos"))
-    toks = exploded.select(key, F.xxhash64(F.col("_g"), k).alias("_tok"))
-    return toks.groupBy(key).agg(F.collect_list("_tok").alias(name))
-
-
 def lcs_length(a: str, b: str) -> int:
     """Length of the longest common subsequence of two strings, by the bit-parallel method:
     one big-integer step per character of ``a`` over a bit mask of ``b``'s positions."""
+    common = 0  # what the strings begin with alike is part of some longest one
+    for x, y in zip(a, b):
+        if x != y:
+            break
+        common += 1
+    a, b = a[common:], b[common:]
     if not a or not b:
-        return 0
+        return common
     masks: dict[str, int] = {}
     for i, ch in enumerate(b):
         masks[ch] = masks.get(ch, 0) | (1 << i)
@@ -327,7 +309,7 @@ def lcs_length(a: str, b: str) -> int:
     for ch in a:
         u = v & masks.get(ch, 0)
         v = ((v + u) | (v - u)) & full
-    return len(b) - bin(v).count("1")
+    return common + len(b) - v.bit_count()
 
 
 def ratio_reaching(a: str, b: str, threshold: float) -> float | None:
@@ -342,11 +324,40 @@ def ratio_reaching(a: str, b: str, threshold: float) -> float | None:
     return ratio if ratio >= threshold else None
 
 
-@F.pandas_udf(T.DoubleType())
-def sequence_ratio(a: pd.Series, b: pd.Series, threshold: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp similarity of two texts (difflib's SequenceMatcher.ratio()), or null
-    when it is below the threshold."""
-    return pd.Series([ratio_reaching(x, y, float(t)) for x, y, t in zip(a, b, threshold)], dtype="float64")
+CHARS, BIGRAMS = 64, 512  # counters per text for its characters and for its pairs of them
+
+
+def gram_counts(text: str) -> np.ndarray:
+    """How often the characters and the character pairs of a text fall on each counter.  The overlap of
+    two texts' counters is at least the number of characters and pairs that they share."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    pairs = (codes[1:] * np.uint32(0x9E3779B1) + codes[:-1]) * np.uint32(0x85EBCA6B) >> np.uint32(23)
+    return np.concatenate([np.bincount(codes % CHARS, minlength=CHARS), np.bincount(pairs, minlength=BIGRAMS)]).astype(np.int32)
+
+
+def similar_texts(texts: list[str], slices: list[int], threshold: float) -> list[tuple[int, int, float]]:
+    """``(i, j, ratio)`` of the pairs of ``texts`` that reach ``threshold``, compared across the two
+    ``slices`` if there are two.
+
+    Four upper bounds of the ratio, each dearer than the one before, are tried on all that is left: by
+    length, by shared characters, by shared character pairs, and by the longest common subsequence.
+    A matching block of size s holds s - 1 shared pairs, and consecutive blocks are parted by at least
+    one unmatched character.  So M matched characters in k blocks have k <= 1 + len_a + len_b - 2 M,
+    and M <= (shared pairs + 1 + len_a + len_b) / 3."""
+    counts, lengths, of = np.array([gram_counts(t) for t in texts]), np.array([len(t) for t in texts]), np.array(slices)
+    apart, found = len(set(slices)) > 1, []
+    for i in range(len(texts) - 1):
+        j = np.arange(i + 1, len(texts))
+        total = lengths[i] + lengths[j]
+        near = 2 * np.minimum(lengths[i], lengths[j]) >= threshold * total
+        if apart:
+            near &= of[i] != of[j]
+        for columns, bound in ((slice(0, CHARS), lambda shared, n: 2 * shared), (slice(CHARS, None), lambda shared, n: 2 * (shared + 1 + n) / 3)):
+            j, total = j[near], total[near]
+            shared = np.minimum(counts[i, columns], counts[j, columns]).sum(axis=1)
+            near = bound(shared, total) >= threshold * total - 1e-9
+        found += [(i, int(k), ratio) for k in j[near] if (ratio := ratio_reaching(texts[i], texts[k], threshold)) is not None]
+    return found
 
 
 PAIR_COLUMNS = ["id_a", "id_b", "reviewer_a", "reviewer_b", "rating_a", "rating_b", "label_a", "label_b",
@@ -360,74 +371,50 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.85, width: int
     Each distinct normalised text is scored once, represented by its lowest review_id (copies
     are exact duplicates and are reported there, with ``copies_a`` / ``copies_b`` counting them).
 
-    Candidates are generated on compact rows (id, fingerprint, length, character counts), never
-    on the texts:
-
-    * blocking on (fingerprint, length band): similarity can reach ``threshold`` only if
-      2 min(len) / (len_a + len_b) >= threshold, i.e. the shorter text is at least
-      r = t / (2 - t) of the longer, so with geometric bands of ratio r a qualifying pair lies in
-      the same or the adjacent band;
-    * a fingerprint block with more than ``block_rows`` texts is salted: its left side is split
-      into ceil(size / block_rows) slices, each joined to the whole block, so one hot block is
-      spread over many tasks instead of one;
-    * the exact length bound, difflib's quick_ratio bound (shared characters as multisets)
-      and a bound from shared bigrams, all upper bounds of the ratio, are evaluated in the JVM on
-      occurrence-indexed gram tokens.
-
-    Only surviving pairs get their texts joined back and go to the Arrow-batched similarity UDF,
-    which first bounds the ratio by the longest common subsequence and runs difflib only on pairs
-    that can still reach the threshold.
+    The texts of a fingerprint are cut into slices of about ``block_rows``, and every two slices, or a
+    slice alone, make a cell that one task compares.  So a frequent fingerprint is spread over many
+    tasks, each of which holds two slices at most.
     """
     norm = normalise_text("review_text")
     rows = reviews.select("review_id", "reviewer_name", "rating", "label", "review_text", norm.alias("_norm")) \
         .filter(F.col("_norm") != "")
-    texts = rows.groupBy("_norm").agg(F.min("review_id").alias("_rep"), F.count(F.lit(1)).alias("_copies"))
+    texts = rows.groupBy("_norm").agg(F.min("review_id").alias("_rep"), F.count(F.lit(1)).alias("_copies")) \
+        .withColumn("_fp", F.substring("_norm", 1, width))
     # A text that shares its fingerprint with no other text has no partner.
-    start = F.substring("_norm", 1, width)
-    shared = texts.groupBy(start.alias("_shared")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    texts = texts.join(shared, start == F.col("_shared"), "left_semi")
-    ratio = threshold / (2.0 - threshold)
-    length = F.length("_norm")
-    compact = texts.select(
-        "_rep", "_copies", F.substring("_norm", 1, width).alias("_fp"), length.alias("_len"),
-        F.floor(F.log(length.cast("double")) / F.lit(-math.log(ratio))).cast("int").alias("_band"))
-    empty = F.array().cast("array<bigint>")
-    compact = compact.join(gram_tokens(texts, "_rep", "_norm", 1, "_chars"), "_rep", "left") \
-        .join(gram_tokens(texts, "_rep", "_norm", 2, "_bigrams"), "_rep", "left") \
-        .withColumn("_bigrams", F.coalesce("_bigrams", empty))
-    sizes = compact.groupBy("_fp").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(float(block_rows))).cast("int").alias("_slices"))
-    compact = compact.join(sizes, "_fp")
-    cols = ("_rep", "_copies", "_fp", "_len", "_chars", "_bigrams")
-    a = compact.select(*[F.col(c).alias(c + "_a") for c in cols], F.col("_band").alias("_band_a"),
-                       F.pmod(F.xxhash64("_rep"), F.col("_slices")).cast("int").alias("_slice_a"))
-    # Each text is offered to its own band and both neighbours, and to every slice of its block,
-    # so every pair whose bands differ by at most one meets on an equi-join key exactly once.
-    b = compact.select(*[F.col(c).alias(c + "_b") for c in cols],
-                       F.explode(F.array(F.col("_band") - 1, F.col("_band"), F.col("_band") + 1)).alias("_jb"),
-                       F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice_b"))
-    cands = a.join(b, (F.col("_fp_a") == F.col("_fp_b")) & (F.col("_band_a") == F.col("_jb"))
-                   & (F.col("_slice_a") == F.col("_slice_b")) & (F.col("_rep_a") < F.col("_rep_b")))
-    total = (F.col("_len_a") + F.col("_len_b")).cast("double")
-    cands = cands.filter(F.lit(2.0) * F.least("_len_a", "_len_b") / total >= F.lit(threshold))
-    # Matched characters M are at most the shared characters (as multisets).  A matching block
-    # of size s holds s - 1 shared bigrams, and consecutive blocks are separated by at least one
-    # unmatched character, so the k blocks satisfy k <= 1 + len_a + len_b - 2M and
-    # M <= (shared bigrams + 1 + len_a + len_b) / 3.  Both bounds are exact upper bounds of the
-    # ratio 2M / (len_a + len_b).
-    chars = F.size(F.array_intersect("_chars_a", "_chars_b"))
-    bigrams = F.size(F.array_intersect("_bigrams_a", "_bigrams_b"))
-    cands = cands.filter(F.lit(2.0) * chars / total >= F.lit(threshold)) \
-        .filter(F.lit(2.0) * (bigrams + F.lit(1) + total) / (F.lit(3.0) * total) >= F.lit(threshold)) \
-        .select("_rep_a", "_rep_b", "_copies_a", "_copies_b")
-    by_rep = texts.select("_rep", "_norm")
-    with_text = cands.join(by_rep.select(F.col("_rep").alias("_rep_a"), F.col("_norm").alias("_norm_a")), "_rep_a") \
-        .join(by_rep.select(F.col("_rep").alias("_rep_b"), F.col("_norm").alias("_norm_b")), "_rep_b")
-    # Pair costs are very uneven (long repeated texts cost seconds), so the scoring stage gets
-    # several small tasks per core and the scheduler balances them.
+    sizes = texts.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
+        "_fp", F.ceil(F.col("_n") / F.lit(float(block_rows))).cast("int").alias("_slices"))
+    cut = texts.join(sizes, "_fp").withColumn("_slice", F.pmod(F.xxhash64("_rep"), F.col("_slices")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    cells = cut.select("_fp", "_rep", "_copies", "_norm", "_slice", other.alias("_other")).select(
+        F.xxhash64("_fp", F.least("_slice", "_other"), F.greatest("_slice", "_other")).alias("_cell"),
+        (F.col("_slice") != F.col("_other")).alias("_apart"), "_fp", "_rep", "_copies", "_norm", "_slice")
+
+    def compared(batches):
+        cell, held = None, []
+
+        def pairs():
+            # Only cells whose hashes collide hold more than one fingerprint.
+            for fp in {row[0] for row in held}:
+                own = sorted(row for row in held if row[0] == fp)  # by id: the ratio depends on the texts' order
+                found = similar_texts([row[3] for row in own], [row[4] for row in own], threshold) if len(own) > 1 else []
+                if found:
+                    pair = [(own[i], own[j], ratio) for i, j, ratio in found]
+                    yield pa.RecordBatch.from_pydict({
+                        "_rep_a": [x[1] for x, _, _ in pair], "_rep_b": [y[1] for _, y, _ in pair],
+                        "_copies_a": [x[2] for x, _, _ in pair], "_copies_b": [y[2] for _, y, _ in pair], "_sim": [r for _, _, r in pair]})
+
+        for batch in batches:
+            for key, *row in zip(*(batch[c].to_pylist() for c in ("_cell", "_apart", "_fp", "_rep", "_copies", "_norm", "_slice"))):
+                if (key, row[0]) != cell:
+                    yield from pairs()
+                    cell, held = (key, row[0]), []
+                held.append(row[1:])
+        yield from pairs()
+
+    # Pair costs are very uneven, so there are several small tasks per core for the scheduler to balance.
     n = partitions or 4 * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = with_text.repartition(n, "_rep_a", "_rep_b").withColumn("_sim", sequence_ratio("_norm_a", "_norm_b", F.lit(float(threshold)))) \
-        .filter(F.col("_sim").isNotNull()).drop("_norm_a", "_norm_b")
+    scored = cells.repartition(n, "_cell").sortWithinPartitions("_cell", "_apart").mapInArrow(
+        compared, "_rep_a long, _rep_b long, _copies_a long, _copies_b long, _sim double")
     info = rows.select("review_id", "reviewer_name", "rating", "label", "review_text")
     ia = info.select(*[F.col(c).alias(f"{c}_ia") for c in info.columns])
     ib = info.select(*[F.col(c).alias(f"{c}_ib") for c in info.columns])
