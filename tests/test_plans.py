@@ -29,10 +29,10 @@ def test_summary_reads_only_the_columns_it_uses(spark, small_dir):
                                   "patient_risk_profile", "category_risk", "emerging_quarterly"])
 def test_no_python_in_relational_reports(spark, small_dir, name):
     plan = _plan(getattr(reports, name)(spark, small_dir))
-    assert "MapInArrow" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
+    assert not any(step in plan for step in ("ArrowEvalPython", "MapInArrow", "BatchEvalPython", "MapInPandas"))
 
 
 def test_similarity_is_the_only_python_step_of_near_duplicates(spark, small_dir):
     plan = _plan(reports.near_duplicate_pairs(spark, small_dir))
     assert "MapInArrow" in plan
-    assert "BatchEvalPython" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
