@@ -265,11 +265,11 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` with the remaining bytes in ``kept``.  A null
     text is empty; texts shorter than ``length`` are kept whole.  Every row gets its result: rows that
     share an id come in the order of their texts, and rows without one come last."""
-    texts = texts_of(docs).withColumn("place", F.col("doc_id"))
+    texts, ids = texts_of(docs), None
     if not texts.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
-        texts = stored(positions(texts.drop("place"), [F.col("doc_id").asc_nulls_last(), F.col("text").asc()], "place"))
-    repeats = (find_repeats(texts.select(F.col("place").alias("doc_id"), "text"), length)
-               .groupBy(F.col("doc_id").alias("place")).agg(F.collect_list(F.struct("start", "n")).alias("repeats")))
+        placed = stored(positions(texts, [F.col("doc_id").asc_nulls_last(), F.col("text").asc()], "place"))
+        texts, ids = placed.select(F.col("place").alias("doc_id"), "text"), placed.select("place", F.col("doc_id").alias("_id"))
+    repeats = find_repeats(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
 
     def cut(batches):
         for batch in batches:
@@ -292,5 +292,7 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(repeats, "place", "left").select("doc_id", "text", "repeats").mapInArrow(
+    left = texts.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left if ids is None else left.join(ids, left["doc_id"] == ids["place"]).select(
+        F.col("_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
