@@ -310,7 +310,7 @@ INCOMING_COLUMNS = [
 ]
 
 
-def reject_reason(policy: Policy = DEFAULT_POLICY) -> Column:
+def reject_reason(policy: Policy = DEFAULT_POLICY, check_label: bool = True) -> Column:
     """The first failed check of a submission, or null when it is accepted."""
     rating = F.col("rating")
     date_ok = F.coalesce(
@@ -322,7 +322,7 @@ def reject_reason(policy: Policy = DEFAULT_POLICY) -> Column:
         F.when(is_blank("review_text"), "text")
         .when(is_blank("reviewer_name"), "name")
         .when(rating.isNull() | (rating < 1) | (rating > 5), "rating")
-        .when(~L.is_known_label("label", policy), "label")
+        .when(~L.is_known_label("label", policy) if check_label else F.lit(False), "label")
         .when(~date_ok, "date")
     )
 
@@ -366,6 +366,20 @@ def score_submissions(df: DataFrame, as_of, policy: Policy = DEFAULT_POLICY, kee
     )
 
 
+def triage_submissions(incoming: DataFrame, model, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each distinct submission with its ``reject_reason`` or, if accepted, the topic that ``model`` reads
+    from its text, the severity and priority that follow, and whether a person should check it.
+
+    The submitted topic plays no part.  ``model`` is a fitted ``ReviewClassifier``."""
+    needed = ("submission_id", "reviewer_name", "rating", "review_date", "review_text")
+    subs = incoming.select(*needed).distinct().withColumn("reject_reason", reject_reason(policy, check_label=False))
+    severity = L.severity("prediction", "rating", policy)
+    found = {"label": F.col("prediction"), "severity": severity, "priority": L.priority(severity, policy),
+             "human_review": F.col("prediction").isin(*policy.human_review_labels)}
+    return model.predict(subs).select("submission_id", "reject_reason", *[
+        F.when(F.col("reject_reason").isNull(), value).alias(name) for name, value in found.items()])
+
+
 RISK_LEVELS = ("High Risk", "Needs Review", "Safe")
 
 

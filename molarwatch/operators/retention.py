@@ -564,3 +564,24 @@ def overview_kpis(patients: DataFrame, visits: DataFrame, reviews: DataFrame, bu
         "followup_queue", round_even(pct("followup_queue", "patients"), 1).alias("followup_pct"),
         "burst_days", "mean_rating", "complaints", "treatment_reviews", "critical", "high",
     )
+
+
+def patient_reconciliation(patients: DataFrame, visits: DataFrame) -> DataFrame:
+    """Patients whose stored visit figures disagree with their recorded visits, and what differs.
+
+    Covers ids of either table.  An id that only ``visits`` knows is an ``unknown_patient`` and has no figure
+    that could differ; a patient without recorded visits has 0 of them, and both dates differ."""
+    recorded = visits.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.min("visit_date").alias("first_visit"), F.max("visit_date").alias("last_visit"))
+    stored = patients.select("patient_id", "total_visits", "first_visit_date", "last_visit_date", "returned_patient", F.lit(True).alias("_known"))
+    both = stored.join(recorded, "patient_id", "full_outer").withColumn("visits", F.coalesce("_visits", F.lit(0)).cast("bigint"))
+    unknown, none = F.col("_known").isNull(), F.col("visits") == 0
+    expected = {
+        "count_differs": ~F.col("total_visits").eqNullSafe(F.col("visits")),
+        "first_differs": none | ~F.col("first_visit_date").eqNullSafe(F.col("first_visit")),
+        "last_differs": none | ~F.col("last_visit_date").eqNullSafe(F.col("last_visit")),
+        "returned_differs": ~F.col("returned_patient").eqNullSafe(F.when(F.col("visits") > 1, "Yes").otherwise("No")),
+    }
+    out = both.select("patient_id", "visits", "first_visit", "last_visit", unknown.alias("unknown_patient"),
+                      *[(~unknown & differs).alias(name) for name, differs in expected.items()])
+    return out.filter(" or ".join(["unknown_patient", *expected]))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from molarwatch.functions.distributions import chi2_sf_udf, f_sf_udf
@@ -130,15 +130,40 @@ def label_agreement(pairs: DataFrame, a: str = "original_label", b: str = "secon
         "pairs", round_even(F.lit(100.0) * po, 1).alias("agreement_pct"), round_even(kappa, 3).alias("kappa"))
 
 
-def accuracy_interval(predictions: DataFrame, by: str = "model", z: float = 1.959964) -> DataFrame:
-    """Accuracy per model with its Wilson score interval."""
-    per = predictions.groupBy(by).agg(F.count(F.lit(1)).alias("n"), count_if(F.col("correct")).alias("correct"))
-    n = F.col("n").cast("double")
-    p = F.col("correct") / n
-    z2 = z * z
+def wilson_interval(correct: Column, n: Column, z: float = 1.959964) -> tuple[Column, Column]:
+    """Lower and upper end of the Wilson score interval of the share ``correct / n``."""
+    n, z2 = n.cast("double"), z * z
+    p = correct / n
     denom = F.lit(1.0) + F.lit(z2) / n
     centre = (p + F.lit(z2) / (F.lit(2.0) * n)) / denom
     half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + F.lit(z2) / (F.lit(4.0) * n * n)) / denom
-    return per.select(by, "n", "correct", round_even(F.lit(100.0) * p, 2).alias("accuracy_pct"),
-                      round_even(F.lit(100.0) * (centre - half), 1).alias("ci_low"),
-                      round_even(F.lit(100.0) * (centre + half), 1).alias("ci_high"))
+    return centre - half, centre + half
+
+
+def accuracy_interval(predictions: DataFrame, by: str = "model", z: float = 1.959964) -> DataFrame:
+    """Accuracy per model with its Wilson score interval."""
+    per = predictions.groupBy(by).agg(F.count(F.lit(1)).alias("n"), count_if(F.col("correct")).alias("correct"))
+    low, high = wilson_interval(F.col("correct"), F.col("n"), z)
+    return per.select(by, "n", "correct", round_even(F.lit(100.0) * (F.col("correct") / F.col("n").cast("double")), 2).alias("accuracy_pct"),
+                      round_even(F.lit(100.0) * low, 1).alias("ci_low"), round_even(F.lit(100.0) * high, 1).alias("ci_high"))
+
+
+def model_monitoring(predictions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each model's accuracy per month against its own record.
+
+    ``predictions`` carry the ``review_date``; rows without one drop out.  ``baseline`` is the accuracy over
+    all earlier months together and ``label_shift`` half the sum of absolute differences between the month's
+    and those months' shares of each stored label.  An ``alert`` is raised when even the upper end of the
+    accuracy's Wilson interval is below the baseline.  The first month has neither and raises none.
+
+    Rows are first reduced to counts per model and month, so the windows see one row for each."""
+    topics = {f"_l{i}": F.col("label") == name for i, name in enumerate(policy.labels)}
+    months = predictions.filter(F.col("review_date").isNotNull()).groupBy("model", F.date_format("review_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), count_if(F.col("correct")).alias("_right"), *[count_if(c).alias(name) for name, c in topics.items()])
+    before = Window.partitionBy("model").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    seen = months.select("*", *[F.sum(c).over(before).alias(f"{c}_before") for c in ("n", "_right", *topics)])
+    shift = sum((F.abs(F.col(c) / F.col("n") - F.col(f"{c}_before") / F.col("n_before")) for c in topics), F.lit(0.0)) / 2
+    accuracy, baseline = F.col("_right") / F.col("n"), F.col("_right_before") / F.col("n_before")
+    alert = (accuracy < baseline) & (wilson_interval(F.col("_right"), F.col("n"))[1] < baseline)
+    return seen.select("model", "month", "n", accuracy.alias("accuracy"), baseline.alias("baseline"), shift.alias("label_shift"),
+                       F.coalesce(alert, F.lit(False)).alias("alert"))

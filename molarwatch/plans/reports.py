@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molarwatch.operators import abuse as D
+from molarwatch.operators import adjudication as J
 from molarwatch.operators import classify as G
 from molarwatch.operators import moderation as M
 from molarwatch.operators import quality as Q
 from molarwatch.operators import retention as B
 from molarwatch.operators import stats as S
 from molarwatch.operators import trends as E
+from molarwatch.operators.campaigns import copy_campaigns
 from molarwatch.plans import tables as PT
 from molarwatch.plans.tables import AS_OF
 from molarwatch.session import work_dir
@@ -122,6 +124,11 @@ def score_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.score_incoming(PT.raw(spark, data_dir, "incoming_reviews"), PT.reviews(spark, data_dir, FACTS), AS_OF)
 
 
+def auto_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade incoming submissions by the topic that the kept classifier of stored reviews gives them."""
+    return M.triage_submissions(PT.raw(spark, data_dir, "incoming_reviews"), _classifier(spark, data_dir))
+
+
 def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.policy_backtest(PT.reviews(spark, data_dir, FACTS), PT.raw(spark, data_dir, "policy_grid"))
 
@@ -335,6 +342,10 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.retention_cohorts(ST.typed_table(PT.raw(spark, data_dir, "visits"), "visits"))
 
 
+def patient_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.patient_reconciliation(PT.patients(spark, data_dir), PT.visits(spark, data_dir))
+
+
 def visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.visits_by_month(PT.visits(spark, data_dir))
 
@@ -425,6 +436,11 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.label_agreement(PT.raw(spark, data_dir, "relabels").join(reviews, "review_id", "inner"))
 
 
+def adjudicated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.adjudicated_labels(PT.reviews(spark, data_dir, ["label"]), PT.raw(spark, data_dir, "relabels"),
+                                normalize_responses(spark, data_dir))
+
+
 # ---------------------------------------------------------------- classification
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,6 +542,11 @@ def accuracy_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.accuracy_interval(_scored_predictions(spark, data_dir))
 
 
+def model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    dates = PT.reviews(spark, data_dir, FACTS).select("review_id", "review_date")
+    return S.model_monitoring(_scored_predictions(spark, data_dir).join(dates, "review_id"))
+
+
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = _scored_predictions(spark, data_dir).filter(F.col("model") == "v2")
     ratings = PT.reviews(spark, data_dir, FACTS).select("review_id", "rating")
@@ -560,6 +581,14 @@ def stream_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.latest_complete(spark, f"{base}/table")
 
 
+def stream_copy_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep arriving submissions once each, then report the copy-paste campaigns among them."""
+    base = _out(spark, "streams/posts", data_dir)
+    posts = H.stream_posts(_stream_source(spark, data_dir))
+    H.run_to_files(posts, f"{base}/sink", f"{base}/checkpoint")
+    return copy_campaigns(spark.read.schema(posts.schema).parquet(f"{base}/sink"))
+
+
 def stream_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed days of arriving submissions against the historical burst threshold.  The input
     table is bounded, so after the stream drains the days still open are closed in batch."""

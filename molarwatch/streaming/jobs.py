@@ -5,6 +5,7 @@
 * ``stream_risk_counts`` keeps a running count of submissions per risk level.
 * ``stream_bursts`` counts submissions per UTC day of event time and flags days above a
   threshold learned from stored history, emitting each day once, after it closes.
+* ``stream_posts`` keeps what the search for copy-paste campaigns needs of each submission.
 
 Redeliveries are identical rows.  Scores are compared with the sink, so a submission is recognised
 however late it comes again, and never lost if it first comes late.  Counts keep recent submissions as
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from molarwatch.functions import labels as L
+from molarwatch.functions.text import normalise_text
 from molarwatch.operators.moderation import (INCOMING_COLUMNS, join_accounts, reject_reason, reviewer_history,
                                              score_submissions)
 from molarwatch.policy import DEFAULT_POLICY, Policy
@@ -69,6 +71,13 @@ def stream_risk_counts(stream: DataFrame, delay: str = "7 days", policy: Policy
         .agg(F.count(F.lit(1)).alias("submissions"))
 
 
+def stream_posts(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Each submission once, with its normalised text, as ``copy_campaigns`` reads them.  Submissions over
+    ``lateness`` of event time behind the newest one are dropped, which bounds the state."""
+    once = stream.withWatermark("event_time", lateness).dropDuplicates(["submission_id", "event_time"])
+    return once.select("submission_id", "event_time", "reviewer_name", normalise_text("review_text").alias("normalised"))
+
+
 def burst_threshold(history_reviews: DataFrame, sigma: float = 2.0) -> DataFrame:
     """One row, computed now: mean + sigma x sample sd of daily review counts over days with reviews."""
     daily = history_reviews.filter(F.col("review_date").isNotNull()).groupBy("review_date").agg(
