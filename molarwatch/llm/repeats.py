@@ -269,6 +269,8 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if not texts.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
         placed = stored(positions(texts, [F.col("doc_id").asc_nulls_last(), F.col("text").asc()], "place"))
         texts, ids = placed.select(F.col("place").alias("doc_id"), "text"), placed.select("place", F.col("doc_id").alias("_id"))
+    # No id is null by now.  Saying so gives both joins of the texts the same plan, so they share one shuffle.
+    texts = texts.filter("doc_id is not null")
     repeats = find_repeats(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("repeats"))
 
     def cut(batches):
