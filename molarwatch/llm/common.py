@@ -13,6 +13,9 @@ from molarwatch.session import work_dir
 # ``bytes.split()`` splits on the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Whether Spark removes an execution's shuffle files when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
@@ -26,10 +29,18 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a table under the shared checkpoint folder, for results that several
-    steps read: a lost executor costs no recomputation, and each step reads only its columns."""
-    path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    steps read: a lost executor costs no recomputation, and each step reads only its columns.
+
+    The write's shuffle files go as soon as it is done.  Otherwise they would fill disks until the driver
+    next collects garbage."""
+    spark, path = df.sparkSession, new_folder(df.sparkSession, "step")
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hashed_sample(df: DataFrame, size: int, key: str = "doc_id", rows: int | None = None) -> DataFrame:
