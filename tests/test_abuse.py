@@ -7,6 +7,7 @@ import difflib
 import itertools
 import random
 import statistics
+import time
 
 import pytest
 
@@ -163,3 +164,25 @@ def test_lcs_bounds_difflib_matches():
         assert matched <= D.lcs_length(a, b)
         r = difflib.SequenceMatcher(None, a, b).ratio()
         assert D.ratio_reaching(a, b, 0.6) == (r if r >= 0.6 else None)
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcd", "abcdefghij \u00e9\U0001F600"])
+def test_matched_length_equals_difflib(alphabet, monkeypatch):
+    monkeypatch.setattr(D, "SMALL", 4)  # so that short texts take the way of long ones
+    rng = random.Random(len(alphabet))
+    for _ in range(150):
+        a = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 60))) * rng.choice([1, 1, 3])
+        b = list(a) if rng.random() < 0.5 else [rng.choice(alphabet) for _ in range(rng.randint(0, 60))]
+        for _ in range(rng.randint(0, 6)):
+            b.insert(rng.randint(0, len(b)), rng.choice(alphabet))
+        b = "".join(b)
+        assert D.matched_length(a, b) == sum(m.size for m in difflib.SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks())
+
+
+def test_long_texts_are_compared_quickly():
+    rng = random.Random(5)
+    text = " ".join(rng.choice("the dentist was late again and nobody told us why it hurt".split()) for _ in range(9000))
+    edited = text[:9000] + "#" + text[9000:20000] + "#" + text[20000:]
+    start = time.process_time()
+    assert D.ratio_reaching(text, edited, 0.85) == 2 * len(text) / (2 * len(text) + 2)
+    assert time.process_time() - start < 5
