@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from molarwatch.llm.common import hashed_sample, stored
+from molarwatch.llm.common import hashed_sample, small_batches, stored
 
 BLOCK = 1024
 KEPT = 1 << 20  # answers that a task holds while it compares
@@ -42,6 +42,7 @@ def balanced_parts(x: np.ndarray, nearest: np.ndarray, parts: int) -> np.ndarray
     until only the slowest variation is left, and halves them at its median."""
     part = np.zeros(len(x), np.int64)
     for _ in range(parts.bit_length() - 1):
+        halves = 2 * part  # numbers of the next level, apart from those still being cut
         for p in range(part.max() + 1):
             mine = np.flatnonzero(part == p)
             own = np.zeros(len(x))
@@ -53,8 +54,8 @@ def balanced_parts(x: np.ndarray, nearest: np.ndarray, parts: int) -> np.ndarray
                 value = 0.5 * own[mine] + 0.5 * around
                 value -= value.mean()
                 own[mine] = value / max(np.abs(value).max(), 1e-12)
-            part[mine] = 2 * p
-            part[mine[np.argsort(own[mine], kind="stable")[len(mine) // 2:]]] += 1
+            halves[mine[np.argsort(own[mine], kind="stable")[len(mine) // 2:]]] += 1
+        part = halves
     return part
 
 
@@ -197,7 +198,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
         sizes[part] = n
 
     def routed(batches):
-        for batch in batches:
+        for batch in small_batches(batches, (64 << 20) // parts):  # a query is copied to up to all parts
             if not len(batch):
                 continue
             order = np.argsort(-scores(batch["v"]), axis=1, kind="stable")
@@ -209,8 +210,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     asked = stored(rows.join(queries.select(F.col("vec_id").cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
                    .groupBy("vec_id").agg(F.min("v").alias("v")))
     visits = np.full(parts, asked.count())  # at most
+    # Queries are few, but their copies for all parts are not: they must not be broadcast.
     pairs = _blocks(indexed, sizes).join(_blocks(asked.mapInArrow(routed, schema), visits).select(
-        "part", F.col("ids").alias("q_ids"), F.col("vs").alias("q_vs")), "part")
+        "part", F.col("ids").alias("q_ids"), F.col("vs").alias("q_vs")).hint("merge"), "part")
 
     def compared(batches):
         # A task keeps each query's best over all its blocks, and passes on what it has when that is much.
