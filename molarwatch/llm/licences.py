@@ -226,15 +226,13 @@ def licence_spans(text: str, model: LicenceModel, min_probability: float) -> lis
 
     ``start`` and ``end`` are the code points of the words that make up the notice."""
     found: list[dict] = []
-    if not SPEAKS.search(text):
-        return found
     for paragraph in PARAGRAPH.finditer(text):
-        if not SPEAKS.search(text, *paragraph.span()):
-            continue
-        at = [(m.start(), m.end()) for m in WORDS.finditer(text, *paragraph.span())]
-        words = [text[a:b].lower() for a, b in at]
+        words = [w.lower() for w in WORDS.findall(text, *paragraph.span())]
         places, covered = named(words, model.openings), 0
         speaking = [i for i, w in enumerate(words) if w in LICENCE_WORDS]
+        if not places and not speaking:
+            continue
+        at = [(m.start(), m.end()) for m in WORDS.finditer(text, *paragraph.span())]
         taken, already = set(), len(found)
 
         def same_sentence(i: int) -> bool:
@@ -255,8 +253,6 @@ def licence_spans(text: str, model: LicenceModel, min_probability: float) -> lis
             found.append({"family": family, "start": at[first][0], "end": at[end - 1][1], "probability": p})
 
         for first, end, family in places:
-            if end - first == 1 and text[at[first][0]:at[first][1]].islower():  # "mit" is a word in German
-                continue
             p = float(model.probabilities(around(words, first, end, places))[model.families.index(family)])
             if p >= min_probability:
                 report(family, first, end, p)
