@@ -36,3 +36,8 @@ def test_similarity_is_the_only_python_step_of_near_duplicates(spark, small_dir)
     plan = _plan(reports.near_duplicate_pairs(spark, small_dir))
     assert "MapInArrow" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pairs_of_a_day_are_not_stored_for_duplicate_reports(spark, small_dir):
+    for report in (reports.duplicate_figures,):
+        assert "_column" in _plan(report(spark, small_dir)), report.__name__  # the plan still makes them
