@@ -39,5 +39,5 @@ def test_similarity_is_the_only_python_step_of_near_duplicates(spark, small_dir)
 
 
 def test_pairs_of_a_day_are_not_stored_for_duplicate_reports(spark, small_dir):
-    for report in (reports.duplicate_figures,):
+    for report in (reports.duplicate_figures, reports.duplicate_report):
         assert "_column" in _plan(report(spark, small_dir)), report.__name__  # the plan still makes them
