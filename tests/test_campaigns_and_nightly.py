@@ -10,7 +10,7 @@ import pytest
 from molarwatch.operators.campaigns import copy_campaigns
 from molarwatch.plans import reports
 from molarwatch.plans.nightly import nightly_reports
-from molarwatch.sources.tables import MissingColumnsError
+from molarwatch.sources.tables import MissingColumnsError, load_visits, marked_loaded
 
 SPAN = dt.timedelta(hours=48)
 POSTS = "submission_id bigint, event_time timestamp, reviewer_name string, normalised string"
@@ -70,3 +70,14 @@ def test_nightly_run_fails_first_when_a_column_is_missing(spark, small_dir, tmp_
         (table.drop("visit_date") if name == "visits" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(MissingColumnsError, match="visit_date"):
         nightly_reports(spark, str(tmp_path))
+
+
+def test_a_loaded_table_is_not_searched_for_repeats_again(spark, tmp_path):
+    day = dt.date(2025, 7, 1)
+    raw = spark.createDataFrame([(1, 7, day, " Filling ", 1, "Completed")] * 2 + [(2, 7, day, "Crown", 2, None)],
+                                "visit_id bigint, patient_id bigint, visit_date date, treatment_type string, visit_number int, treatment_status string")
+    loaded = load_visits(raw)
+    marked_loaded(loaded, "visits").write.parquet(str(tmp_path / "visits"))
+    again = load_visits(spark.read.parquet(str(tmp_path / "visits")))
+    assert "Aggregate" not in again._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.visit_id for r in again.collect()) == sorted(r.visit_id for r in loaded.collect()) == [1, 2]
