@@ -69,6 +69,8 @@ def test_incidents_count_what_was_posted_on_burst_days(spark):
     assert day.asDict() == {"day": burst, "reviews": 12, "baseline": 1.0, "complaint_pct": 100.0, "top_label": "Treatment",
                             "both_methods": True, "complaint_heavy": True, "accounts": 5, "restricted_accounts": 1, "copied": 3, "cases": 12}
     assert D.burst_incidents(reviews.limit(0)).count() == 0
+    texts = reviews.select("review_id", "reviewer_name", "review_text")
+    assert D.burst_incidents(reviews.drop("review_text"), texts=texts).collect() == [day]
 
 
 def test_cohorts_cover_every_month_until_the_last_visit(spark):
