@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from molarwatch.operators import classify as G
+from molarwatch.plans import reports
 
 LABELS = ["Positive", "Treatment", "Communication", "Waiting Time", "Pricing", "Staff", "Neutral"]
 
@@ -108,3 +109,17 @@ def test_review_classifier_accuracy_floor(spark, small_dir):
     acc = preds.selectExpr("avg(cast(label = prediction as double)) a").first().a
     assert acc >= 0.75
     assert preds.count() == test.count()
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_split_rows_are_stored_with_their_texts(spark, tmp_path):
+    rows = [(i, f"n{i}", 3, None, f"text {i}", ("Staff", "Neutral")[i % 2]) for i in range(20)] + [(20, "n", 3, None, None, "Staff")]
+    spark.createDataFrame(rows + rows[:3], "review_id bigint, reviewer_name string, rating int, review_date date, review_text string, label string") \
+        .write.parquet(str(tmp_path / "reviews.parquet"))
+    train, test = reports._split_rows(spark, str(tmp_path))
+    assert "Join" not in _plan(train) and "Aggregate" not in _plan(test)
+    got = sorted((r.review_id, r.review_text) for part in (train, test) for r in part.collect())
+    assert got == [(i, f"text {i}") for i in range(20)] and test.count() == 6
