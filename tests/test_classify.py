@@ -115,6 +115,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_term_weights_need_no_shuffle(spark):
+    rows = spark.createDataFrame([(1, "Good bad, bad."), (2, None), (3, "good"), (4, "other")], "review_id bigint, review_text string")
+    weights = G.tfidf_features(rows, rows, G.TfidfModel(["good", "bad"], [1.0, 2.0], []))
+    assert "hashpartitioning" not in _plan(weights)
+    got = {(r.review_id, r.term): r.weight for r in weights.collect()}
+    assert got == pytest.approx({(1, "good"): 1 / 17 ** 0.5, (1, "bad"): 4 / 17 ** 0.5, (3, "good"): 1.0})
+
+
 def test_split_rows_are_stored_with_their_texts(spark, tmp_path):
     rows = [(i, f"n{i}", 3, None, f"text {i}", ("Staff", "Neutral")[i % 2]) for i in range(20)] + [(20, "n", 3, None, None, "Staff")]
     spark.createDataFrame(rows + rows[:3], "review_id bigint, reviewer_name string, rating int, review_date date, review_text string, label string") \
