@@ -131,3 +131,15 @@ def test_split_rows_are_stored_with_their_texts(spark, tmp_path):
     assert "Join" not in _plan(train) and "Aggregate" not in _plan(test)
     got = sorted((r.review_id, r.review_text) for part in (train, test) for r in part.collect())
     assert got == [(i, f"text {i}") for i in range(20)] and test.count() == 6
+
+
+def test_hold_out_is_found_without_sorting_all_reviews(spark):
+    rows = spark.createDataFrame([(i, LABELS[i % 3], "t") for i in range(500)], "review_id bigint, label string, review_text string")
+    split = G.stratified_split(rows)
+    assert "rangepartitioning" not in _plan(split) and "SortMergeJoin" not in _plan(split)
+    order = rows.selectExpr("label", "review_id", "xxhash64(42, review_id) h").orderBy("h", "review_id").collect()
+    held = {r.review_id for r in split.filter("split = 'test'").collect()}
+    assert len(held) == 150
+    for label in LABELS[:3]:
+        ids = [r.review_id for r in order if r.label == label]
+        assert held & set(ids) == set(ids[:50])
