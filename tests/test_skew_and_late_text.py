@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from molarwatch.operators import abuse as D
 from molarwatch.plans import reports
@@ -23,6 +24,25 @@ def test_pairs_of_a_frequent_name_meet_once_in_the_grid(spark):
         assert sorted((r.id_a, r.id_b) for r in D.same_day_pairs(reviews, share).collect()) == expected
 
 
+def test_pairs_of_a_busy_day_are_spread_over_tasks_however_many_other_reviews_there_are(spark):
+    # 60 of 20,060 reviews share a name and a day.
+    reviews = spark.range(20_060).select(
+        F.col("id").alias("review_id"), F.when(F.col("id") < 60, "ann").otherwise(F.concat(F.lit("u"), "id")).alias("reviewer_name"),
+        F.lit(3).alias("rating"), F.lit(DAY).alias("review_date"), F.lit("x").alias("review_text"), F.lit("Staff").alias("label"))
+    # Tables this small would otherwise be joined in one task.
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        tasks = [r[0] for r in D.same_day_pairs(reviews, 10).select(F.spark_partition_id()).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) == 60 * 59 // 2
+    assert max(tasks.count(task) for task in set(tasks)) < len(tasks) / 2
+
+
 def test_labels_come_in_order_of_day_and_id(spark):
     days = [DAY, None, DAY - dt.timedelta(3), DAY]
     rows = [(50 - i, "ann", 3, days[i % 4], "x", [None, "Staff", "Pricing", "Neutral", "Treatment"][i % 5]) for i in range(23)]
